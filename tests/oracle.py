@@ -20,7 +20,7 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -31,7 +31,7 @@ def _norm(v):
         if ts.tzinfo is None:
             ts = ts.tz_localize("UTC")
         return ts.tz_convert("UTC").value // 1000
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
