@@ -50,13 +50,13 @@ def time_range(start=None, stop=None, time_col: str = "obs_time") -> Column:
 
 def trailing_range(now, span: dt.timedelta, time_col: str = "obs_time") -> Column:
     """The last ``span`` before ``now``: ``now - span <= t < now``."""
-    now = _as_datetime(now)
+    now = as_utc_datetime(now)
     return time_range(now - span, now, time_col)
 
 
 def retained(now, keep: dt.timedelta, time_col: str = "obs_time") -> Column:
     """Points a retention of ``keep`` still holds at ``now`` (event time; later points kept)."""
-    return time_range(_as_datetime(now) - keep, None, time_col)
+    return time_range(as_utc_datetime(now) - keep, None, time_col)
 
 
 def select_series(measurement: str | None = None, field: str | None = None) -> Column:
@@ -68,7 +68,7 @@ def select_series(measurement: str | None = None, field: str | None = None) -> C
     return cond
 
 
-def _as_datetime(value) -> dt.datetime:
+def as_utc_datetime(value) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
