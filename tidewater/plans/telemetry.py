@@ -83,6 +83,34 @@ def csv_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals(good.withColumn("read_date", traffic.read_instant()))
 
 
+def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the messages the windowed stream drops as late under daily deliveries.
+
+    Deliveries are the UTC days of ``publish_time``; the watermark in force for
+    a day is the largest event time of the earlier days minus 10 seconds.
+    """
+    from tidewater.streaming.window_totals import late_by_sensor
+    raw = topic(spark, tables_dir)
+    good, _ = traffic.decoded(raw, carry=["msg_partition", "msg_offset", "msg_key", "publish_time"])
+    days = good.withColumn("_delivery", F.floor(F.unix_seconds("publish_time") / F.lit(86400)))
+    return late_by_sensor(days, "_delivery")
+
+
+def replay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the count rows to a topic folder, then total them with the watermarked stream."""
+    from tidewater.streaming.topics import read_files
+    from tidewater.streaming.window_totals import run_window_totals
+    root = work_dir(spark, "telemetry-replay")
+    good, _ = traffic.payloads(counts(spark, tables_dir))
+    publish_job(good, f"{root}/topic")
+    published = read_files(spark, f"{root}/topic", PUBLISHED_SCHEMA)
+    run_window_totals(spark, published, f"{root}/totals", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/totals")
+
+
+PUBLISHED_SCHEMA = "row_no bigint, msg_key string, msg_value string, position bigint, msg_partition int"
+
+
 def key_spread(spark: SparkSession, tables_dir: str, n: int = TOPIC_PARTITIONS) -> DataFrame:
     """How message keys spread over ``n`` hashed partitions, empty partitions included."""
     return quality.key_spread(spark, topic(spark, tables_dir), "msg_key", "msg_partition", n)
@@ -146,11 +174,11 @@ _TYPES_OK = " AND ".join(
     for f, t in _TYPED.items())
 _DECODED_SQL = f"""
 WITH src AS (
-  SELECT msg_partition, msg_offset, msg_key,
+  SELECT msg_partition, msg_offset, msg_key, publish_time,
          CASE WHEN coalesce(json_valid(msg_value), false) THEN CAST(msg_value AS JSON) END AS v
   FROM traffic_messages),
 dec AS (
-  SELECT msg_partition, msg_offset, msg_key,
+  SELECT msg_partition, msg_offset, msg_key, publish_time,
          v ->> '$.record_id' AS record_id, v ->> '$.atd_device_id' AS atd_device_id,
          CAST(strptime(v ->> '$.read_date', '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP) AT TIME ZONE 'UTC'
            AS read_date,
@@ -163,6 +191,36 @@ dec AS (
   WHERE v IS NOT NULL AND json_type(v) = 'OBJECT' AND {_TYPES_OK})
 """
 
-MESSAGE_DECODE_SQL = _DECODED_SQL + "SELECT * FROM dec"
+MESSAGE_DECODE_SQL = _DECODED_SQL + "SELECT * EXCLUDE (publish_time) FROM dec"
 
 WINDOW_TOTALS_SQL = _DECODED_SQL + ", rows AS (SELECT atd_device_id, volume, read_date AS t FROM dec)" + _WINDOW_SQL
+
+_DELIVERY_MARKS_SQL = """,
+d AS (SELECT *, floor(epoch(publish_time) / 86400) AS day,
+             to_timestamp(floor(epoch(read_date) / 900) * 900 + 900) AS wend
+      FROM dec WHERE read_date IS NOT NULL),
+per AS (SELECT day, max(read_date) AS mx FROM d GROUP BY day),
+wm AS (SELECT day, max(mx) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 10 SECOND AS wm FROM per)
+"""
+
+STREAM_LATE_DATA_SQL = _DECODED_SQL + _DELIVERY_MARKS_SQL + """
+SELECT atd_device_id, count(*) AS n_dropped, CAST(coalesce(sum(volume), 0) AS BIGINT) AS dropped_volume
+FROM d JOIN wm USING (day)
+WHERE atd_device_id IS NOT NULL AND wend <= wm
+GROUP BY atd_device_id"""
+
+#: What the daily-delivered totals stream emits, stated as a batch query.
+STREAM_WINDOW_TOTALS_SQL = _DECODED_SQL + _DELIVERY_MARKS_SQL + """
+SELECT wend - INTERVAL 15 MINUTE AS window_start, wend AS window_end, atd_device_id,
+       CAST(sum(volume) AS BIGINT) AS window_total_volume
+FROM d JOIN wm USING (day)
+WHERE atd_device_id IS NOT NULL AND (wm IS NULL OR wend > wm)
+  AND wend <= (SELECT max(read_date) FROM d) - INTERVAL 10 SECOND
+GROUP BY ALL"""
+
+TELEMETRY_REPLAY_TOTALS_SQL = f"""
+SELECT * FROM ({CSV_WINDOW_TOTALS_SQL})
+WHERE window_end <= (SELECT max(CAST(try_strptime(read_date, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP)
+                                AT TIME ZONE 'UTC') - INTERVAL 10 SECOND
+                     FROM ({_PAYLOAD_SQL} SELECT * FROM pay))"""

@@ -80,7 +80,7 @@ def decode(raw: DataFrame, value_col: str = "msg_value") -> Column:
 
 def decoded(raw: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined messages) of a topic's ``(msg_partition, msg_offset, msg_key, msg_value)``."""
-    carry = carry or ["msg_partition", "msg_offset", "msg_key"]
+    carry = carry or [c for c in ("msg_partition", "msg_offset", "msg_key") if c in raw.columns]
     parsed = raw.select(*carry, "msg_value", decode(raw).alias("_j"))
     is_object = F.coalesce(F.ltrim(F.col("msg_value")).startswith("{"), F.lit(False))
     ok = is_object & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
