@@ -10,6 +10,7 @@ checkpoint make the output exactly-once across stops and restarts.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,11 +47,37 @@ def _dropped(progress) -> int:
 
 
 _PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+# With several stateful operators allowed, Spark judges late rows against the
+# watermark of the batch before last; with one operator it can use the
+# watermark in force for the batch, which is what "late" means here.
+_SINGLE_STATEFUL = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict):
+    """Apply session settings for the duration of a block, then put the old values back."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, checkpoint: str,
                         available_now: bool = True):
-    """Start the totals stream over ``topic`` rows into a Parquet table; returns the query."""
+    """Start the totals stream over ``topic`` rows into a Parquet table; returns the query.
+
+    The stream has a single stateful operator, so the session is set to judge
+    late rows against the current watermark (see ``_SINGLE_STATEFUL``).
+    """
+    for k, v in _SINGLE_STATEFUL.items():
+        spark.conf.set(k, v)
     decoded, _ = traffic.decoded(topic)
     writer = (windowed_totals(decoded).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
@@ -66,17 +93,10 @@ def run_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, chec
     Progress reports of every micro-batch are kept while the run lasts so the
     late-row counts can be summed at the end.
     """
-    previous = spark.conf.get(_PROGRESS_KEPT, None)
-    spark.conf.set(_PROGRESS_KEPT, str(keep_progress))
-    try:
+    with session_settings(spark, {_PROGRESS_KEPT: str(keep_progress), **_SINGLE_STATEFUL}):
         query = start_window_totals(spark, topic, out_path, checkpoint)
         query.awaitTermination()
         progress = query.recentProgress
-    finally:
-        if previous is None:
-            spark.conf.unset(_PROGRESS_KEPT)
-        else:
-            spark.conf.set(_PROGRESS_KEPT, previous)
     batches = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
     return StreamReport(batches=batches, rows_dropped_late=sum(_dropped(p) for p in progress))
 
