@@ -83,11 +83,11 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     cols = [F.col("vertex"), F.lit(0).alias("hops")]
     if with_paths:
         cols.append(F.array(F.col("vertex")).alias("path"))
-    frontier = materialize(start.select(*cols))
+    frontier = materialize(start.select(*cols), "bfs-level")
     levels = [frontier]
-    wanted = targets.select(F.col("vertex").alias("_t")).distinct() if targets is not None else None
-    n_wanted = wanted.count() if wanted is not None else None
-    found = frontier.join(F.broadcast(wanted), frontier["vertex"] == wanted["_t"]).count() if wanted is not None else 0
+    # The targets are a short parameter list (a few ids), held on the driver.
+    wanted = sorted({r[0] for r in targets.select("vertex").collect()}) if targets is not None else None
+    found = _level_counts(frontier, wanted)[1]
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
@@ -99,13 +99,20 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
             nxt = step.select(F.col("dst").alias("vertex")).distinct()
         seen = reduce(lambda a, b: a.unionByName(b), [lv.select("vertex") for lv in levels])
         new = nxt.join(seen, "vertex", "left_anti").withColumn("hops", F.lit(level))
-        new = materialize(new.select(*[c for c in ("vertex", "hops", "path") if c in new.columns]))
-        if new.isEmpty():
+        new = materialize(new.select(*[c for c in ("vertex", "hops", "path") if c in new.columns]), "bfs-level")
+        size, hits = _level_counts(new, wanted)
+        if size == 0:
             break
         levels.append(new)
         frontier = new
-        if wanted is not None:
-            found += new.join(F.broadcast(wanted), new["vertex"] == wanted["_t"]).count()
-            if found >= n_wanted:
-                break
+        found += hits
+        if wanted is not None and found >= len(wanted):
+            break
     return reduce(lambda a, b: a.unionByName(b), levels)
+
+
+def _level_counts(level: DataFrame, wanted: list | None) -> tuple[int, int]:
+    """Rows of a level and how many of them are targets, in one small job."""
+    hit = F.col("vertex").isin(wanted) if wanted else F.lit(False)
+    row = level.agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("hits")).first()
+    return int(row["n"]), int(row["hits"] or 0)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import work_dir
 
 #: Largest summary, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -28,10 +28,18 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else BROADCAST_ROW_LIMIT
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the copy.
+
+    Unlike ``DataFrame.checkpoint``, which computes its input once to count it
+    and again to save it, this computes it once. The copy cuts the lineage,
+    so a lost executor recomputes nothing before it, and its file sizes give
+    the optimizer real statistics.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

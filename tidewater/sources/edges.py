@@ -11,29 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+EDGE_LINE = r"^([0-9]+)[ \t]+([0-9]+)$"
+OUTER_BLANKS = " \t\r"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, kind, src, dst`` with kind ``edge``, ``comment``, ``blank`` or ``malformed``."""
-    text = F.regexp_replace("line", r"^[ \t\r]+|[ \t\r]+$", "")
-    tokens = F.split(text, r"[ \t]+")
-    first, second = tokens.getItem(0), tokens.getItem(1)
-    src, dst = first.try_cast("bigint"), second.try_cast("bigint")
-    is_edge = (F.size(tokens) == 2) & first.rlike(DIGITS) & second.rlike(DIGITS) & src.isNotNull() & dst.isNotNull()
+    """``line_no, kind, src, dst`` with kind ``edge``, ``comment``, ``blank`` or ``malformed``.
+
+    One regular expression recognises an edge line and captures both ids, so
+    the expressions stay cheap even where the optimizer inlines them into
+    later filters.
+    """
+    text = F.btrim(F.col("line"), F.lit(OUTER_BLANKS))
+    src = F.regexp_extract(text, EDGE_LINE, 1).try_cast("bigint")
+    dst = F.regexp_extract(text, EDGE_LINE, 2).try_cast("bigint")
     kind = (F.when(text == "", F.lit("blank"))
              .when(text.startswith("#"), F.lit("comment"))
-             .when(F.coalesce(is_edge, F.lit(False)), F.lit("edge"))
+             .when(src.isNotNull() & dst.isNotNull(), F.lit("edge"))
              .otherwise(F.lit("malformed")))
-    classified = lines.select("line_no", "line", kind.alias("kind"), src.alias("src"), dst.alias("dst"))
-    return classified.select("line_no", "line", "kind",
-                             F.when(F.col("kind") == "edge", F.col("src")).alias("src"),
-                             F.when(F.col("kind") == "edge", F.col("dst")).alias("dst"))
+    return lines.select("line_no", "line", kind.alias("kind"), src.alias("src"), dst.alias("dst"))
 
 
 def edges_of(lines: DataFrame) -> DataFrame:
     """One ``(line_no, src, dst)`` row per edge line; repeats and self links kept."""
-    return classify_lines(lines).where(F.col("kind") == "edge").select("line_no", "src", "dst")
+    text = F.btrim(F.col("line"), F.lit(OUTER_BLANKS))
+    pairs = lines.select("line_no", F.regexp_extract(text, EDGE_LINE, 1).try_cast("bigint").alias("src"),
+                         F.regexp_extract(text, EDGE_LINE, 2).try_cast("bigint").alias("dst"))
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def quarantine_of(lines: DataFrame) -> DataFrame:
