@@ -56,7 +56,7 @@ def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_tim
     """
     stats = materialize(with_bounds(series_stats(points, keys, value_col), k))
     flagged = flag_anomalies(points, keys, k, value_col, stats=stats.drop("lower", "upper"))
-    extreme = _extreme(flagged, keys, time_col, value_col)
+    extreme = _extreme(time_col, value_col)
     per_series = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_flagged"), extreme.alias("_x"))
     renamed = per_series.select(*[F.col(kk).alias(f"_f{i}") for i, kk in enumerate(keys)], "n_flagged", "_x")
     cond = null_safe_condition(stats, renamed, [(kk, f"_f{i}") for i, kk in enumerate(keys)])
@@ -71,7 +71,7 @@ def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_tim
     )
 
 
-def _extreme(flagged: DataFrame, keys: list[str], time_col: str, value_col: str):
+def _extreme(time_col: str, value_col: str):
     order = F.struct(F.abs(F.col(value_col) - F.col("mean_value")), -F.unix_micros(F.col(time_col)))
     return F.max_by(F.struct(F.col(time_col).alias("t"), F.col(value_col).alias("v"),
                              F.col("mean_value").alias("m"), F.col("stddev_value").alias("s")), order)
@@ -81,7 +81,7 @@ def most_extreme(points: DataFrame, keys: list[str], time_col: str = "obs_time",
                  value_col: str = "value") -> DataFrame:
     """Per series with an anomaly: the most extreme one, its time and its z-score."""
     flagged = flag_anomalies(points, keys, k, value_col)
-    per_series = flagged.groupBy(*keys).agg(_extreme(flagged, keys, time_col, value_col).alias("_x"))
+    per_series = flagged.groupBy(*keys).agg(_extreme(time_col, value_col).alias("_x"))
     return per_series.select(*keys, F.col("_x.t").alias(time_col), F.col("_x.v").alias(value_col),
                              ((F.col("_x.v") - F.col("_x.m")) / F.col("_x.s")).alias("z_score"))
 

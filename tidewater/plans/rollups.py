@@ -25,7 +25,6 @@ from tidewater.operators.points import SERIES_KEYS, as_utc_datetime, select_seri
 from tidewater.plans import readings as R
 from tidewater.session import work_dir
 from tidewater.sources.store import PointStore
-from tidewater.sources.tables import read_table
 
 ROLLUP_KEYS = ["measurement", "station", "field"]
 DAY = dt.timedelta(days=1)

@@ -37,11 +37,22 @@ def earliest_rows(spark: SparkSession, tables_dir: str, n: int = 5000) -> DataFr
     return first_rows(rows, traffic.event_order(), n)
 
 
-def publish_job(payload: DataFrame, topic_path: str, n_partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Write keyed JSON messages to a topic folder, one sub-folder per partition, in event order."""
+def publish_job(payload: DataFrame, topic_path: str, n_partitions: int = TOPIC_PARTITIONS,
+                sink: str = "files", kafka_options: dict | None = None) -> DataFrame:
+    """Publish keyed JSON messages in event order within each partition.
+
+    ``sink="files"`` writes a topic folder with one sub-folder per partition;
+    ``sink="kafka"`` writes to a Kafka topic (connector and ``kafka_options``
+    such as ``kafka.bootstrap.servers`` and ``topic`` required).
+    """
     msgs = traffic.messages(payload, n_partitions)
-    (msgs.repartition(n_partitions, "msg_partition").sortWithinPartitions("msg_partition", "position")
-         .write.mode("overwrite").partitionBy("msg_partition").parquet(topic_path))
+    ordered = msgs.repartition(n_partitions, "msg_partition").sortWithinPartitions("msg_partition", "position")
+    if sink == "kafka":
+        (ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
+                        F.col("msg_partition").alias("partition"))
+                .write.format("kafka").options(**(kafka_options or {})).save())
+    else:
+        ordered.write.mode("overwrite").partitionBy("msg_partition").parquet(topic_path)
     return msgs
 
 
