@@ -26,6 +26,7 @@ CASES = [
     (R.latest_temperature, R.LATEST_TEMPERATURE_SQL),
     (R.coverage, R.COVERAGE_SQL),
     (R.gaps, R.GAPS_SQL),
+    (R.daily_extremes, R.DAILY_EXTREMES_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (T.window_fit, T.WINDOW_FIT_SQL),
     (T.message_decode, T.MESSAGE_DECODE_SQL),
     (T.window_totals, T.WINDOW_TOTALS_SQL),
+    (T.heavy_vehicle_share, T.HEAVY_VEHICLE_SHARE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

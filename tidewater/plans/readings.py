@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.timebuckets import bucket_start
 from tidewater.operators import anomalies, quality, windows
 from tidewater.operators.points import (
     SERIES_KEYS,
@@ -163,6 +164,23 @@ def latest_temperature(spark: SparkSession, tables_dir: str, now="2025-12-31T12:
                                       F.max_by("value", "obs_time").alias("value"))
 
 
+def daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per climate station and UTC day: the lowest and highest temperature and when they occurred.
+
+    Ties go to the earlier time. One hash aggregate: ``min_by``/``max_by`` keep
+    fixed-width buffers, so a station with many readings costs no extra shuffle.
+    """
+    pts = climate_temperature(spark, tables_dir)
+    day = bucket_start("obs_time", windows.DAY).alias("day")
+    t = F.unix_micros("obs_time")
+    return pts.groupBy("station", day).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.min("value").alias("min_value"),
+        F.min_by("obs_time", F.struct("value", t)).alias("min_time"),
+        F.max("value").alias("max_value"),
+        F.max_by("obs_time", F.struct("value", -t)).alias("max_time"))
+
+
 def coverage(spark: SparkSession, tables_dir: str, now="2025-12-31T12:00:00", keep=THIRTY_DAYS) -> DataFrame:
     """Span, freshness and retention survival of every series."""
     return quality.coverage(points(spark, tables_dir), SERIES_KEYS, now, keep)
@@ -311,6 +329,13 @@ SELECT measurement, station, precip_type, field, min(obs_time) AS first_time, ma
        count(*) FILTER (WHERE obs_time >= TIMESTAMPTZ '2025-12-01 12:00:00+00') > 0 AS survives
 FROM pts GROUP BY ALL"""
 
+DAILY_EXTREMES_SQL = _CLIMATE_TEMPERATURE_SQL.format(
+    start="1970-01-01 00:00:00+00", stop="2100-01-01 00:00:00+00") + """
+SELECT station, to_timestamp(floor(epoch(obs_time) / 86400) * 86400) AS day, count(*) AS n_points,
+       min(value) AS min_value, arg_min(obs_time, (value, epoch_us(obs_time))) AS min_time,
+       max(value) AS max_value, arg_max(obs_time, (value, -epoch_us(obs_time))) AS max_time
+FROM pts GROUP BY ALL"""
+
 GAPS_SQL = _STORED_POINTS_SQL + """
 SELECT * FROM (
   SELECT measurement, station, precip_type, field,

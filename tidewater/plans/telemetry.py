@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.timebuckets import bucket_start
 from tidewater.operators import quality
 from tidewater.operators.ordering import first_rows
 from tidewater.operators.windows import window_sum
@@ -122,6 +123,22 @@ def replay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 PUBLISHED_SCHEMA = "row_no bigint, msg_key string, msg_value string, position bigint, msg_partition int"
 
 
+def heavy_vehicle_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: total volume, heavy-vehicle volume and its share of the total.
+
+    Built from the typed payload rows with a readable read_date; repeated rows
+    count each time, as they do in the window totals.
+    """
+    good, _ = traffic.payloads(counts(spark, tables_dir))
+    timed = good.withColumn("t", traffic.read_instant()).where(F.col("t").isNotNull())
+    day = bucket_start("t", 86400).alias("day")
+    agg = timed.groupBy("atd_device_id", day).agg(
+        F.sum(F.col("volume").cast("bigint")).alias("total_volume"),
+        F.sum(F.when(F.col("heavy_vehicle"), F.col("volume")).otherwise(0).cast("bigint")).alias("heavy_volume"))
+    share = F.when(F.col("total_volume") != 0, F.col("heavy_volume") / F.col("total_volume"))
+    return agg.withColumn("heavy_share", share)
+
+
 def key_spread(spark: SparkSession, tables_dir: str, n: int = TOPIC_PARTITIONS) -> DataFrame:
     """How message keys spread over ``n`` hashed partitions, empty partitions included."""
     return quality.key_spread(spark, topic(spark, tables_dir), "msg_key", "msg_partition", n)
@@ -235,3 +252,13 @@ SELECT * FROM ({CSV_WINDOW_TOTALS_SQL})
 WHERE window_end <= (SELECT max(CAST(try_strptime(read_date, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP)
                                 AT TIME ZONE 'UTC') - INTERVAL 10 SECOND
                      FROM ({_PAYLOAD_SQL} SELECT * FROM pay))"""
+
+HEAVY_VEHICLE_SHARE_SQL = _PAYLOAD_SQL + """, rows AS (
+  SELECT atd_device_id, volume, heavy_vehicle,
+         CAST(try_strptime(read_date, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP) AT TIME ZONE 'UTC' AS t FROM pay)
+SELECT atd_device_id, to_timestamp(floor(epoch(t) / 86400) * 86400) AS day,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       CAST(sum(CASE WHEN heavy_vehicle THEN volume ELSE 0 END) AS BIGINT) AS heavy_volume,
+       CASE WHEN sum(volume) <> 0 THEN sum(CASE WHEN heavy_vehicle THEN volume ELSE 0 END) / sum(volume) END
+         AS heavy_share
+FROM rows WHERE t IS NOT NULL GROUP BY ALL"""
