@@ -86,14 +86,30 @@ def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, ch
     return writer.start()
 
 
+def state_partitions_for(rows_per_delivery: float, rows_per_partition: int = 200_000,
+                         most: int | None = None) -> int:
+    """State partitions for a stream: enough that one delivery gives each about ``rows_per_partition`` rows.
+
+    The count is fixed in the checkpoint at the first run, so size it for the
+    deliveries the stream will see, not for the first one.
+    """
+    n = max(1, int(-(-rows_per_delivery // rows_per_partition)))
+    return min(n, most) if most else n
+
+
 def run_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, checkpoint: str,
-                      keep_progress: int = 1_000_000) -> StreamReport:
+                      keep_progress: int = 1_000_000, state_partitions: int | None = None) -> StreamReport:
     """Process everything the topic holds now, then stop; report batches and late rows.
 
     Progress reports of every micro-batch are kept while the run lasts so the
-    late-row counts can be summed at the end.
+    late-row counts can be summed at the end. ``state_partitions`` sets the
+    number of state-store partitions of a new stream (an existing checkpoint
+    keeps its own).
     """
-    with session_settings(spark, {_PROGRESS_KEPT: str(keep_progress), **_SINGLE_STATEFUL}):
+    settings = {_PROGRESS_KEPT: str(keep_progress), **_SINGLE_STATEFUL}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(spark, settings):
         query = start_window_totals(spark, topic, out_path, checkpoint)
         query.awaitTermination()
         progress = query.recentProgress
