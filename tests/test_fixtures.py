@@ -182,3 +182,20 @@ def test_graph_fixture(spark):
     assert directed[5] == [1, 2, 4, 5] and 6 not in directed
     both = {r["vertex"]: list(r["path"]) for r in graph.bfs(graph.undirected(edges), src, with_paths=True).collect()}
     assert both[5] == [1, 5] and both[6] == [1, 2, 4, 6]
+
+
+def test_salted_join_matches_broadcast_join(spark):
+    from tidewater.operators.joins import attach_summary
+    # One hot series and a few small ones, made up for the test.
+    rows = [("hot", i, float(i % 17)) for i in range(400)] + [(f"s{j}", i, float(i)) for j in range(5)
+                                                               for i in range(3)]
+    df = spark.createDataFrame(rows, "series string, i int, value double").withColumn(
+        "obs_time", F.timestamp_seconds(F.col("i") * 60))
+    stats = anomalies.series_stats(df, ["series"])
+    plain = attach_summary(df, stats, ["series"])
+    salted = attach_summary(df, stats, ["series"], max_rows=0, weight_col="n_points", salt_cols=["obs_time"],
+                            rows_per_salt=50)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.select(*plain.columns).collect()))
+    flagged = anomalies.flag_anomalies(df, ["series"], time_col="obs_time", max_rows=0, rows_per_salt=50)
+    assert sorted(map(tuple, flagged.collect())) == sorted(
+        map(tuple, anomalies.flag_anomalies(df, ["series"]).select(*flagged.columns).collect()))

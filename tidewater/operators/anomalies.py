@@ -39,10 +39,16 @@ def _outside(value_col: str):
 
 
 def flag_anomalies(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
-                   stats: DataFrame | None = None) -> DataFrame:
-    """The points strictly outside their series' k-sigma band, with the band's statistics."""
+                   stats: DataFrame | None = None, time_col: str | None = None, **join_options) -> DataFrame:
+    """The points strictly outside their series' k-sigma band, with the band's statistics.
+
+    ``time_col`` spreads the rows of a very large series over several tasks
+    when the statistics are too many to broadcast (see ``attach_summary``).
+    """
     stats = with_bounds(stats if stats is not None else series_stats(points, keys, value_col), k)
-    joined = attach_summary(points, stats.select(*keys, "mean_value", "stddev_value", "lower", "upper"), keys)
+    summary = stats.select(*keys, "n_points", "mean_value", "stddev_value", "lower", "upper")
+    joined = attach_summary(points, summary, keys, weight_col="n_points",
+                            salt_cols=[time_col] if time_col else None, **join_options).drop("n_points")
     return joined.where(_outside(value_col))
 
 
@@ -55,7 +61,7 @@ def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_tim
     is flagged. Series without anomalies keep a row with a count of 0.
     """
     stats = materialize(with_bounds(series_stats(points, keys, value_col), k))
-    flagged = flag_anomalies(points, keys, k, value_col, stats=stats.drop("lower", "upper"))
+    flagged = flag_anomalies(points, keys, k, value_col, stats=stats.drop("lower", "upper"), time_col=time_col)
     extreme = _extreme(time_col, value_col)
     per_series = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_flagged"), extreme.alias("_x"))
     renamed = per_series.select(*[F.col(kk).alias(f"_f{i}") for i, kk in enumerate(keys)], "n_flagged", "_x")
@@ -80,14 +86,16 @@ def _extreme(time_col: str, value_col: str):
 def most_extreme(points: DataFrame, keys: list[str], time_col: str = "obs_time", k: float = 2.0,
                  value_col: str = "value") -> DataFrame:
     """Per series with an anomaly: the most extreme one, its time and its z-score."""
-    flagged = flag_anomalies(points, keys, k, value_col)
+    flagged = flag_anomalies(points, keys, k, value_col, time_col=time_col)
     per_series = flagged.groupBy(*keys).agg(_extreme(time_col, value_col).alias("_x"))
     return per_series.select(*keys, F.col("_x.t").alias(time_col), F.col("_x.v").alias(value_col),
                              ((F.col("_x.v") - F.col("_x.m")) / F.col("_x.s")).alias("z_score"))
 
 
-def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value") -> DataFrame:
+def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
+                  time_col: str | None = None, **join_options) -> DataFrame:
     """Per series holding points: how many are anomalies (0 when none, or when s is NULL)."""
     stats = with_bounds(series_stats(points, keys, value_col), k)
-    joined = attach_summary(points, stats.select(*keys, "lower", "upper"), keys)
+    joined = attach_summary(points, stats.select(*keys, "n_points", "lower", "upper"), keys, weight_col="n_points",
+                            salt_cols=[time_col] if time_col else None, **join_options)
     return joined.groupBy(*keys).agg(F.count_if(_outside(value_col)).cast("bigint").alias("anomaly_count"))

@@ -46,22 +46,47 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return reduce(lambda a, b: a & b, [left[lk].eqNullSafe(right[rk]) for lk, rk in pairs])
 
 
+#: Rows one task should take from a hot key in a salted join.
+ROWS_PER_SALT = 5_000_000
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner",
-                   max_rows: int | None = None) -> DataFrame:
+                   max_rows: int | None = None, weight_col: str | None = None,
+                   salt_cols: list[str] | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Join ``summary`` (unique on ``keys``) onto ``rows``; NULL keys match NULL keys.
 
-    The summary is materialised and broadcast only when it has at most
-    ``max_rows`` rows; otherwise a shuffle join with skew handling is used.
+    The summary is materialised and broadcast when it has at most ``max_rows``
+    rows. A larger summary that knows how many rows each key has
+    (``weight_col``) is joined with salting: a key holding more than
+    ``rows_per_salt`` rows is split over ``ceil(weight / rows_per_salt)``
+    salts, its summary row copied once per salt and its rows spread by a hash
+    of ``salt_cols`` (deterministic, so retried tasks agree). The list of hot
+    keys is bounded by ``total rows / rows_per_salt`` and is broadcast.
+    Without a weight the fallback is a shuffle join with adaptive skew splitting.
     """
     summary = materialize(summary)
     limit = broadcast_limit(rows) if max_rows is None else max_rows
+    if summary.count() <= limit:
+        return _join(rows, summary, keys, how, broadcast=True)
+    if weight_col is None or not salt_cols:
+        return _join(rows, summary, keys, how)
+    n_salts = F.greatest(F.lit(1), F.ceil(F.col(weight_col) / F.lit(rows_per_salt))).cast("int")
+    hot = materialize(summary.where(F.col(weight_col) > rows_per_salt).select(*keys, n_salts.alias("_salts")))
+    with_salts = _join(rows, hot, keys, "left", broadcast=True)
+    spread = F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.col("_salts"), F.lit(1)).cast("bigint")).cast("int")
+    salted_rows = with_salts.withColumn("_salt", spread).drop("_salts")
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join(salted_rows, copies, keys + ["_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str, broadcast: bool = False) -> DataFrame:
     renamed = summary
     pairs = []
     for i, k in enumerate(keys):
         alias = f"_sk{i}"
         renamed = renamed.withColumnRenamed(k, alias)
         pairs.append((k, alias))
-    small_enough = summary.count() <= limit
-    right = F.broadcast(renamed) if small_enough else renamed
-    joined = rows.join(right, null_safe_condition(rows, right, pairs), how)
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    joined = rows.join(renamed, null_safe_condition(rows, renamed, pairs), how)
     return joined.drop(*[alias for _, alias in pairs])

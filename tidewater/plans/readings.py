@@ -88,13 +88,14 @@ def sigma_anomalies(spark: SparkSession, tables_dir: str, start="2024-01-01T00:0
                     stop="2026-01-01T00:00:00", k: float = 2.0) -> DataFrame:
     """Climate temperature points more than ``k`` sample standard deviations from their station's mean."""
     pts = climate_temperature(spark, tables_dir, start, stop)
-    return anomalies.flag_anomalies(pts, ["station"], k).select("station", "obs_time", "value")
+    return anomalies.flag_anomalies(pts, ["station"], k, time_col="obs_time").select("station", "obs_time", "value")
 
 
 def anomaly_count(spark: SparkSession, tables_dir: str, start="2025-06-01T00:00:00",
                   stop="2025-07-01T00:00:00", k: float = 2.0) -> DataFrame:
     """Anomalies per station in a view, statistics over that view only."""
-    return anomalies.anomaly_count(climate_temperature(spark, tables_dir, start, stop), ["station"], k)
+    return anomalies.anomaly_count(climate_temperature(spark, tables_dir, start, stop), ["station"], k,
+                                   time_col="obs_time")
 
 
 def anomaly_summary(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:

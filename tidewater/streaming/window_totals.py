@@ -127,11 +127,12 @@ def late_messages(decoded: DataFrame, delivery_col: str, delay_seconds: int = 10
     running maximum and is attached back with a size-checked broadcast.
     """
     timed = decoded.where(F.col("read_date").isNotNull())
-    per = timed.groupBy(delivery_col).agg(F.max("read_date").alias("_max"))
+    per = timed.groupBy(delivery_col).agg(F.max("read_date").alias("_max"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(delivery_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per.select(delivery_col, (F.max("_max").over(before)
-                                      - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_wm"))
-    rows = attach_summary(timed.where(F.col("atd_device_id").isNotNull()), marks, [delivery_col])
+    marks = per.select(delivery_col, "_n", (F.max("_max").over(before)
+                                            - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_wm"))
+    rows = attach_summary(timed.where(F.col("atd_device_id").isNotNull()), marks, [delivery_col],
+                          weight_col="_n", salt_cols=["read_date", "atd_device_id"]).drop("_n")
     us = F.unix_micros("read_date")
     width = F.lit(width_seconds * 1_000_000)
     window_end = F.timestamp_micros(us - F.pmod(us, width) + width)
