@@ -47,7 +47,11 @@ def publish_job(payload: DataFrame, topic_path: str, n_partitions: int = TOPIC_P
     such as ``kafka.bootstrap.servers`` and ``topic`` required).
     """
     msgs = traffic.messages(payload, n_partitions)
-    ordered = msgs.repartition(n_partitions, "msg_partition").sortWithinPartitions("msg_partition", "position")
+    # Range-partitioned on (partition, position): many writers, each file one
+    # contiguous, ordered run of one topic partition.
+    writers = int(payload.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (msgs.repartitionByRange(writers, "msg_partition", "position")
+                   .sortWithinPartitions("msg_partition", "position"))
     if sink == "kafka":
         (ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
                         F.col("msg_partition").alias("partition"))
