@@ -199,3 +199,22 @@ def test_salted_join_matches_broadcast_join(spark):
     flagged = anomalies.flag_anomalies(df, ["series"], time_col="obs_time", max_rows=0, rows_per_salt=50)
     assert sorted(map(tuple, flagged.collect())) == sorted(
         map(tuple, anomalies.flag_anomalies(df, ["series"]).select(*flagged.columns).collect()))
+
+
+def test_decode_quarantines_wrong_json_types(spark):
+    # Made-up delivered messages for the test.
+    good = ('{"record_id": "a", "atd_device_id": "1", "read_date": "2024-01-03T21:15:00.000", '
+            '"heavy_vehicle": false, "volume": 5, "speed_average": null, "bin_duration": 900, "extra": [1]}')
+    values = [good,
+              '{"record_id": 5, "atd_device_id": "1", "read_date": "2024-01-03T21:15:00.000"}',
+              '{"record_id": "a", "volume": 12.5}',
+              '{"record_id": "a", "heavy_vehicle": "true"}',
+              '{"record_id": "a", "read_date": "2024-01-03T21:15',
+              '[1, 2]', '', None, '{}']
+    raw = spark.createDataFrame([(0, i, "k", v) for i, v in enumerate(values)],
+                                "msg_partition int, msg_offset long, msg_key string, msg_value string")
+    ok, bad = traffic.decoded(raw)
+    assert sorted(r["msg_offset"] for r in ok.collect()) == [0, 8]
+    assert sorted(r["msg_offset"] for r in bad.collect()) == [1, 2, 3, 4, 5, 6, 7]
+    row = [r for r in ok.collect() if r["msg_offset"] == 0][0]
+    assert row["volume"] == 5 and row["speed_average"] is None and row["heavy_vehicle"] is False

@@ -10,6 +10,8 @@ placed in partition CRC-32(key) mod n, ordered by event time in its partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +80,31 @@ def decode(raw: DataFrame, value_col: str = "msg_value") -> Column:
         "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]"})
 
 
+#: Text fields of the payload; JSON's reader would turn a number or boolean there into text.
+STRING_FIELDS = ["record_id", "atd_device_id", "read_date", "intersection_name", "direction", "movement"]
+
+
+def _string_fields_typed(value: Column) -> Column:
+    """True unless a declared text field holds a JSON number, boolean, object or array.
+
+    The payload is a flat object, so a field's value is what follows its
+    quoted name and a colon; a string starts with a quote and a null with ``n``.
+    """
+    wrong = [value.rlike('"' + f + r'"\s*:\s*[^"n\s]') for f in STRING_FIELDS]
+    return ~F.coalesce(reduce(lambda a, b: a | b, wrong), F.lit(False))
+
+
 def decoded(raw: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined messages) of a topic's ``(msg_partition, msg_offset, msg_key, msg_value)``."""
+    """(typed rows, quarantined messages) of a topic's ``(msg_partition, msg_offset, msg_key, msg_value)``.
+
+    A message is kept when it is a JSON object whose declared fields have
+    their declared JSON types (missing or null fields give NULL).
+    """
     carry = carry or [c for c in ("msg_partition", "msg_offset", "msg_key") if c in raw.columns]
     parsed = raw.select(*carry, "msg_value", decode(raw).alias("_j"))
     is_object = F.coalesce(F.ltrim(F.col("msg_value")).startswith("{"), F.lit(False))
-    ok = is_object & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    ok = (is_object & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+          & _string_fields_typed(F.col("msg_value")))
     good = parsed.where(ok).select(*carry, *[F.col(f"_j.{f}").alias(f) for f in DECODED_FIELDS])
     bad = parsed.where(~ok).select(*carry, "msg_value")
     return good, bad
