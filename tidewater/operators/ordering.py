@@ -26,8 +26,8 @@ def ordered_position(df: DataFrame, order: list[Column], group: list[str] | None
     """
     group = group or []
     keys = [F.col(g) for g in group] + list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _SHIFT))
     local = materialize(local)

@@ -49,13 +49,22 @@ def daily_rollup(points: DataFrame, stop) -> DataFrame:
     return windows.window_mean(points, ROLLUP_KEYS, windows.DAY, stop=stop)
 
 
-def write_retained(store: PointStore, rows: DataFrame, now, keep: dt.timedelta) -> RollupReport:
-    """Upsert ``rows`` stamped within ``keep`` of ``now``; count and drop the rest; expire old months."""
+def write_retained(store: PointStore, rows: DataFrame, now, keep: dt.timedelta,
+                   earliest_stamp=None) -> RollupReport:
+    """Upsert ``rows`` stamped within ``keep`` of ``now``; count and drop the rest; expire old months.
+
+    ``earliest_stamp``, when known, lets a run whose rows are all recent skip
+    the count of rows dropped at write.
+    """
     cutoff = as_utc_datetime(now) - keep
-    flagged = rows.withColumn("_keep", F.col("time") >= to_instant(cutoff)).cache()
-    dropped = flagged.where(~F.col("_keep")).count()
-    store.upsert(flagged.where("_keep").drop("_keep"))
-    flagged.unpersist()
+    if earliest_stamp is not None and as_utc_datetime(earliest_stamp) >= cutoff:
+        dropped = 0
+        store.upsert(rows)
+    else:
+        flagged = rows.withColumn("_keep", F.col("time") >= to_instant(cutoff)).cache()
+        dropped = flagged.where(~F.col("_keep")).count()
+        store.upsert(flagged.where("_keep").drop("_keep"))
+        flagged.unpersist()
     expiry = store.expire(cutoff)
     return RollupReport(store, dropped, expiry.expired_rows, expiry.removed_periods)
 
@@ -72,7 +81,8 @@ def daily_run(spark: SparkSession, log: DataFrame, rollup_path: str, run_at, kee
     run_at = as_utc_datetime(run_at)
     seen = log.where(F.col("written_at") <= to_instant(run_at))
     pts = stored_points(seen.where(select_series(R.CLIMATE) & time_range(run_at - DAY, run_at)))
-    return write_retained(rollup_store(spark, rollup_path), daily_rollup(pts, run_at), run_at, keep)
+    return write_retained(rollup_store(spark, rollup_path), daily_rollup(pts, run_at), run_at, keep,
+                          earliest_stamp=run_at)
 
 
 def _rollup_columns(df: DataFrame) -> DataFrame:

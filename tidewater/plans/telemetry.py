@@ -48,9 +48,8 @@ def publish_job(payload: DataFrame, topic_path: str, n_partitions: int = TOPIC_P
     """
     msgs = traffic.messages(payload, n_partitions)
     # Range-partitioned on (partition, position): many writers, each file one
-    # contiguous, ordered run of one topic partition.
-    writers = int(payload.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (msgs.repartitionByRange(writers, "msg_partition", "position")
+    # contiguous, ordered run of one topic partition (adaptive execution sizes them).
+    ordered = (msgs.repartitionByRange("msg_partition", "position")
                    .sortWithinPartitions("msg_partition", "position"))
     if sink == "kafka":
         (ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
@@ -115,12 +114,16 @@ def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the count rows to a topic folder, then total them with the watermarked stream."""
     from tidewater.streaming.topics import read_files
-    from tidewater.streaming.window_totals import run_window_totals
+    from tidewater.streaming.window_totals import run_window_totals, state_partitions_for
     root = work_dir(spark, "telemetry-replay")
     good, _ = traffic.payloads(counts(spark, tables_dir))
     publish_job(good, f"{root}/topic")
+    # Row count from the written files' footers; the replay is a single delivery.
+    n_messages = spark.read.parquet(f"{root}/topic").count()
     published = read_files(spark, f"{root}/topic", PUBLISHED_SCHEMA)
-    run_window_totals(spark, published, f"{root}/totals", f"{root}/checkpoint")
+    run_window_totals(spark, published, f"{root}/totals", f"{root}/checkpoint",
+                      state_partitions=state_partitions_for(
+                          n_messages, most=int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return spark.read.parquet(f"{root}/totals")
 
 
