@@ -218,3 +218,12 @@ def test_decode_quarantines_wrong_json_types(spark):
     assert sorted(r["msg_offset"] for r in bad.collect()) == [1, 2, 3, 4, 5, 6, 7]
     row = [r for r in ok.collect() if r["msg_offset"] == 0][0]
     assert row["volume"] == 5 and row["speed_average"] is None and row["heavy_vehicle"] is False
+
+
+def test_summary_bounds_for_a_flat_series(spark):
+    # Made-up readings: a flat series has bounds equal to its mean and flags nothing.
+    df = spark.createDataFrame([("flat", i, 0.1) for i in range(3)], "series string, i int, value double").withColumn(
+        "obs_time", F.timestamp_seconds(F.col("i") * 3600))
+    row = anomalies.anomaly_summary(df, ["series"]).first()
+    assert row["stddev_value"] == 0.0 and row["n_flagged"] == 0
+    assert abs(row["lower"] - 0.1) < 1e-12 and abs(row["upper"] - 0.1) < 1e-12

@@ -28,14 +28,16 @@ def series_stats(points: DataFrame, keys: list[str], value_col: str = "value") -
 
 
 def with_bounds(stats: DataFrame, k: float) -> DataFrame:
-    s = F.when(F.col("stddev_value") > 0, F.col("stddev_value"))
+    """Add the band ``[mean - k*s, mean + k*s]`` (NULL bounds when s is NULL)."""
+    s = F.col("stddev_value")
     return (stats.withColumn("lower", F.col("mean_value") - F.lit(k) * s)
                  .withColumn("upper", F.col("mean_value") + F.lit(k) * s))
 
 
 def _outside(value_col: str):
+    """Strictly outside the band, and only for series with spread (s > 0)."""
     v = F.col(value_col)
-    return F.coalesce((v > F.col("upper")) | (v < F.col("lower")), F.lit(False))
+    return F.coalesce((F.col("stddev_value") > 0) & ((v > F.col("upper")) | (v < F.col("lower"))), F.lit(False))
 
 
 def flag_anomalies(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
@@ -96,6 +98,7 @@ def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col:
                   time_col: str | None = None, **join_options) -> DataFrame:
     """Per series holding points: how many are anomalies (0 when none, or when s is NULL)."""
     stats = with_bounds(series_stats(points, keys, value_col), k)
-    joined = attach_summary(points, stats.select(*keys, "n_points", "lower", "upper"), keys, weight_col="n_points",
+    joined = attach_summary(points, stats.select(*keys, "n_points", "stddev_value", "lower", "upper"), keys,
+                            weight_col="n_points",
                             salt_cols=[time_col] if time_col else None, **join_options)
     return joined.groupBy(*keys).agg(F.count_if(_outside(value_col)).cast("bigint").alias("anomaly_count"))

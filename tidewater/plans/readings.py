@@ -263,8 +263,7 @@ best AS (
          arg_max(value, (dev, -epoch_us(obs_time))) AS extreme_value
   FROM flagged GROUP BY station)
 SELECT station, n_points, mean_value, stddev_value,
-       CASE WHEN stddev_value > 0 THEN mean_value - 2 * stddev_value END AS lower,
-       CASE WHEN stddev_value > 0 THEN mean_value + 2 * stddev_value END AS upper,
+       mean_value - 2 * stddev_value AS lower, mean_value + 2 * stddev_value AS upper,
        coalesce(n_flagged, 0) AS n_flagged, coalesce(n_flagged, 0) / n_points AS flagged_share,
        extreme_time, extreme_value
 FROM (SELECT station, count(*) AS n_points, avg(value) AS mean_value,
