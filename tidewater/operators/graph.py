@@ -10,11 +10,12 @@ lets a lost executor recompute only the current level.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import materialize
-from tidewater.session import work_dir
 
 
 def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -76,50 +77,38 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     have equal length, so the smallest path is the smallest parent path with
     the vertex appended. With ``targets`` the search stops as soon as all of
     them are reached; ``max_hops`` bounds the depth (no bound by default).
-
-    Each level costs one shuffle: the candidates and the visited set are
-    grouped by vertex together, keeping vertices not seen before. The visited
-    set is one Parquet folder partitioned by hop count; each new level is
-    appended to it, and the next frontier is read back by partition.
     """
-    spark = edges.sparkSession
     adj = _adjacency(edges)
-    visited = work_dir(spark, "bfs-visited")
     start = source.select(F.col("vertex").cast("bigint").alias("vertex")).where(F.col("vertex").isNotNull())
     cols = [F.col("vertex"), F.lit(0).alias("hops")]
     if with_paths:
         cols.append(F.array(F.col("vertex")).alias("path"))
-    first = start.select(*cols)
-    if first.isEmpty():
-        return first.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
-    first.write.partitionBy("hops").parquet(visited)
+    frontier = materialize(start.select(*cols), "bfs-level")
+    levels = [frontier]
     # The targets are a short parameter list (a few ids), held on the driver.
     wanted = sorted({r[0] for r in targets.select("vertex").collect()}) if targets is not None else None
-    size, found = _level_counts(_level(spark, visited, 0), wanted)
+    found = _level_counts(frontier, wanted)[1]
     level = 0
-    while size and (max_hops is None or level < max_hops):
-        frontier = _level(spark, visited, level)
+    while max_hops is None or level < max_hops:
         level += 1
         step = frontier.join(adj, frontier["vertex"] == adj["src"])
-        cand = step.select(F.col("dst").alias("vertex"), F.lit(0).alias("_seen"),
-                           *([F.concat("path", F.array("dst")).alias("path")] if with_paths else []))
-        seen = spark.read.parquet(visited).select(
-            "vertex", F.lit(1).alias("_seen"), *([F.lit(None).cast("array<bigint>").alias("path")]
-                                                 if with_paths else []))
-        merged = cand.unionByName(seen).groupBy("vertex").agg(
-            F.max("_seen").alias("_seen"), *([F.min("path").alias("path")] if with_paths else []))
-        new = merged.where(F.col("_seen") == 0).drop("_seen").withColumn("hops", F.lit(level))
-        new.write.mode("append").partitionBy("hops").parquet(visited)
-        size, hits = _level_counts(_level(spark, visited, level), wanted)
+        if with_paths:
+            nxt = step.groupBy(F.col("dst").alias("vertex")).agg(
+                F.min(F.concat("path", F.array("dst"))).alias("path"))
+        else:
+            nxt = step.select(F.col("dst").alias("vertex")).distinct()
+        seen = reduce(lambda a, b: a.unionByName(b), [lv.select("vertex") for lv in levels])
+        new = nxt.join(seen, "vertex", "left_anti").withColumn("hops", F.lit(level))
+        new = materialize(new.select(*[c for c in ("vertex", "hops", "path") if c in new.columns]), "bfs-level")
+        size, hits = _level_counts(new, wanted)
+        if size == 0:
+            break
+        levels.append(new)
+        frontier = new
         found += hits
         if wanted is not None and found >= len(wanted):
             break
-    out = spark.read.parquet(visited)
-    return out.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
-
-
-def _level(spark, visited: str, level: int) -> DataFrame:
-    return spark.read.parquet(visited).where(F.col("hops") == level)
+    return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def _level_counts(level: DataFrame, wanted: list | None) -> tuple[int, int]:
