@@ -15,6 +15,7 @@ CASES = [
     (U.retention, R.RETAINED_POINTS_SQL),
     (U.point_upsert, U.POINT_UPSERT_SQL),
     (U.daily_view, U.DAILY_VIEW_SQL),
+    (U.dashboard_panels, U.DASHBOARD_PANELS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -187,3 +187,11 @@ DAILY_VIEW_SQL = f"""
 SELECT station, time, value FROM ({DOWNSAMPLE_BACKFILL_SQL})
 WHERE field = 'temperature_c' AND time >= TIMESTAMPTZ '2025-11-30 13:00:00+00'
   AND time < TIMESTAMPTZ '2025-12-31 13:00:00+00'"""
+
+DASHBOARD_PANELS_SQL = f"""
+SELECT 'temperature_trend' AS panel, station, time, value FROM ({R.TEMPERATURE_TREND_SQL})
+UNION ALL SELECT 'precipitation_trend', station, time, value FROM ({R.PRECIPITATION_TREND_SQL})
+UNION ALL SELECT 'daily_temperature', station, time, value FROM ({DAILY_VIEW_SQL})
+UNION ALL SELECT 'anomaly_count', station, NULL::TIMESTAMPTZ, CAST(anomaly_count AS DOUBLE)
+          FROM ({R.VIEW_ANOMALY_COUNT_SQL})
+UNION ALL SELECT 'latest_temperature', station, obs_time, value FROM ({R.LATEST_TEMPERATURE_SQL})"""
