@@ -5,9 +5,11 @@ mean and the sample standard deviation (divisor n - 1). A point is an anomaly
 when it lies strictly outside ``[mean - k*s, mean + k*s]``. A series with one
 point (s is NULL) or with no spread (s = 0) flags nothing.
 
-Plan shape: one partial/final aggregate builds the per-series statistics; the
-statistics are small (one row per series) and are attached to the rows with
-a size-checked broadcast, so the rows are never shuffled by series.
+Plan shape: the selected points (often the output of a last-write-wins
+shuffle) are written once, so both passes over them read that copy instead
+of repeating the shuffle; one partial/final aggregate builds the per-series
+statistics, which are small (one row per series) and are attached to the
+rows with a size-checked broadcast, so the rows are never shuffled by series.
 """
 
 from __future__ import annotations
@@ -47,7 +49,10 @@ def flag_anomalies(points: DataFrame, keys: list[str], k: float = 2.0, value_col
     ``time_col`` spreads the rows of a very large series over several tasks
     when the statistics are too many to broadcast (see ``attach_summary``).
     """
-    stats = with_bounds(stats if stats is not None else series_stats(points, keys, value_col), k)
+    if stats is None:
+        points = materialize(points, "points")
+        stats = series_stats(points, keys, value_col)
+    stats = with_bounds(stats, k)
     summary = stats.select(*keys, "n_points", "mean_value", "stddev_value", "lower", "upper")
     joined = attach_summary(points, summary, keys, weight_col="n_points",
                             salt_cols=[time_col] if time_col else None, **join_options).drop("n_points")
@@ -62,6 +67,7 @@ def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_tim
     ties going to the earlier time; its time and value are NULL when nothing
     is flagged. Series without anomalies keep a row with a count of 0.
     """
+    points = materialize(points, "points")
     stats = materialize(with_bounds(series_stats(points, keys, value_col), k))
     flagged = flag_anomalies(points, keys, k, value_col, stats=stats.drop("lower", "upper"), time_col=time_col)
     extreme = _extreme(time_col, value_col)
@@ -97,6 +103,7 @@ def most_extreme(points: DataFrame, keys: list[str], time_col: str = "obs_time",
 def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
                   time_col: str | None = None, **join_options) -> DataFrame:
     """Per series holding points: how many are anomalies (0 when none, or when s is NULL)."""
+    points = materialize(points, "points")
     stats = with_bounds(series_stats(points, keys, value_col), k)
     joined = attach_summary(points, stats.select(*keys, "n_points", "stddev_value", "lower", "upper"), keys,
                             weight_col="n_points",
