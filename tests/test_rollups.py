@@ -62,3 +62,16 @@ def test_dashboard_serves_five_panels(spark, sf0001):
     assert panels <= {"temperature_trend", "precipitation_trend", "daily_temperature", "anomaly_count",
                       "latest_temperature"}
     assert {"temperature_trend", "precipitation_trend", "anomaly_count"} <= panels
+
+
+def test_expiry_deletes_expired_months_and_counts_rows(spark, sf001):
+    from tidewater.operators.points import SERIES_KEYS
+    from tidewater.sources.store import PointStore
+    path = work_dir(spark, "expiry-test")
+    store = PointStore(spark, path, SERIES_KEYS, "obs_time", order_col="point_seq")
+    store.upsert(R.points(spark, sf001))
+    before = store.read().count()
+    report = store.expire("2025-12-01T12:00:00")
+    after = store.read(since="2025-12-01T12:00:00").count()
+    assert report.expired_rows == before - after > 0
+    assert all(m >= "period=2025-12-01" for m in list_dirs(spark, path))
