@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import attach_summary
+from tidewater.operators.joins import attach_summary, materialize
 from tidewater.sources import traffic
 
 WATERMARK = "10 seconds"
@@ -126,7 +126,8 @@ def late_messages(decoded: DataFrame, delivery_col: str, delay_seconds: int = 10
     or before it. The per-delivery table (one row per delivery) carries the
     running maximum and is attached back with a size-checked broadcast.
     """
-    timed = decoded.where(F.col("read_date").isNotNull())
+    # Decoding is the costly part; the decoded rows are written once for both passes.
+    timed = materialize(decoded.where(F.col("read_date").isNotNull()), "decoded")
     per = timed.groupBy(delivery_col).agg(F.max("read_date").alias("_max"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(delivery_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per.select(delivery_col, "_n", (F.max("_max").over(before)
@@ -140,7 +141,9 @@ def late_messages(decoded: DataFrame, delivery_col: str, delay_seconds: int = 10
 
 
 def late_by_sensor(decoded: DataFrame, delivery_col: str) -> DataFrame:
-    late = late_messages(decoded, delivery_col)
+    """Per sensor: how many messages the stream drops as late, and their total volume."""
+    narrow = decoded.select(delivery_col, "read_date", "atd_device_id", "volume")
+    late = late_messages(narrow, delivery_col)
     return late.groupBy("atd_device_id").agg(
         F.count(F.lit(1)).alias("n_dropped"),
         F.coalesce(F.sum(F.col("volume").cast("bigint")), F.lit(0)).cast("bigint").alias("dropped_volume"))
