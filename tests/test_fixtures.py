@@ -227,3 +227,15 @@ def test_summary_bounds_for_a_flat_series(spark):
     row = anomalies.anomaly_summary(df, ["series"]).first()
     assert row["stddev_value"] == 0.0 and row["n_flagged"] == 0
     assert abs(row["lower"] - 0.1) < 1e-12 and abs(row["upper"] - 0.1) < 1e-12
+
+
+def test_ordered_positions_across_many_partitions(spark):
+    from tidewater.operators.ordering import ordered_position
+    # Made-up rows: three groups, repeated sort keys, a unique tie-breaker.
+    rows = [(i % 3, (i * 7919) % 101, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, k int, id int").repartition(5)
+    got = {r["id"]: r["position"] for r in
+           ordered_position(df, [F.col("k"), F.col("id")], group=["g"], start=0, partitions=7).collect()}
+    for g in range(3):
+        ordered = sorted((k, i) for gg, k, i in rows if gg == g)
+        assert [got[i] for _, i in ordered] == list(range(len(ordered)))
