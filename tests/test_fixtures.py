@@ -239,3 +239,30 @@ def test_ordered_positions_across_many_partitions(spark):
     for g in range(3):
         ordered = sorted((k, i) for gg, k, i in rows if gg == g)
         assert [got[i] for _, i in ordered] == list(range(len(ordered)))
+
+
+def test_upsert_rewrites_only_touched_months_and_is_idempotent(spark):
+    import glob
+    import os
+
+    from tidewater.session import work_dir
+    from tidewater.sources.store import PointStore
+    # Made-up points in January and February.
+    cols = "station string, time timestamp, value double, seq long"
+    def t(s):
+        return dt.datetime.fromisoformat(s).replace(tzinfo=UTC)
+    first = spark.createDataFrame([("S", t("2024-01-05T00:00:00"), 1.0, 1), ("S", t("2024-02-05T00:00:00"), 2.0, 2)],
+                                  cols)
+    batch = spark.createDataFrame([("S", t("2024-02-05T00:00:00"), 9.0, 3), ("S", t("2024-02-06T00:00:00"), 4.0, 4)],
+                                  cols)
+    path = work_dir(spark, "store-test")
+    store = PointStore(spark, path, ["station"], "time", order_col="seq")
+    store.upsert(first)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    january = sorted(glob.glob(os.path.join(local, "period=2024-01-01", "*.parquet")))
+    store.upsert(batch)
+    assert sorted(glob.glob(os.path.join(local, "period=2024-01-01", "*.parquet"))) == january
+    snapshot = sorted((r["time"].astimezone(UTC).isoformat()[:10], r["value"]) for r in store.read().collect())
+    assert snapshot == [("2024-01-05", 1.0), ("2024-02-05", 9.0), ("2024-02-06", 4.0)]
+    store.upsert(batch)
+    assert sorted((r["time"].astimezone(UTC).isoformat()[:10], r["value"]) for r in store.read().collect()) == snapshot
