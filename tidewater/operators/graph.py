@@ -18,10 +18,12 @@ from tidewater.session import work_dir
 
 
 def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each ``(src, dst)`` pair once."""
     return edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
 
 
 def vertices(edges: DataFrame) -> DataFrame:
+    """Every id that appears as a source or a destination, once."""
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
 
@@ -34,6 +36,7 @@ def in_degree(edges: DataFrame) -> DataFrame:
 
 
 def degree_distribution(degrees: DataFrame) -> DataFrame:
+    """How many vertices have each in-degree."""
     return degrees.groupBy("in_degree").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
@@ -59,6 +62,7 @@ def neighbors(edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def undirected(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions."""
     d = edges.select("src", "dst")
     return d.unionByName(d.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 

@@ -60,6 +60,7 @@ def retained(now, keep: dt.timedelta, time_col: str = "obs_time") -> Column:
 
 
 def select_series(measurement: str | None = None, field: str | None = None) -> Column:
+    """Rows of one measurement and, optionally, one field."""
     cond = F.lit(True)
     if measurement is not None:
         cond = cond & (F.col("measurement") == measurement)
@@ -69,6 +70,7 @@ def select_series(measurement: str | None = None, field: str | None = None) -> C
 
 
 def as_utc_datetime(value) -> dt.datetime:
+    """A datetime from ISO text or a datetime; naive values are taken as UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:

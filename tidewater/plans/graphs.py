@@ -20,10 +20,12 @@ def web_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed edges of the web-link dump, one row per edge line."""
     return edge_files.edges_of(web_lines(spark, tables_dir))
 
 
 def citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citation edges ``citing -> cited`` as ``(line_no, src, dst)``."""
     cites = read_table(spark, tables_dir, "citations")
     return cites.select("line_no", F.col("citing").alias("src"), F.col("cited").alias("dst"))
 
@@ -34,6 +36,7 @@ def id_range(spark: SparkSession, lo: int, hi: int) -> DataFrame:
 
 
 def edge_scan_job(lines: DataFrame, edges_path: str, quarantine_path: str) -> None:
+    """Write the edge table and the quarantine of malformed lines."""
     classified = materialize(edge_files.classify_lines(lines))
     classified.where(F.col("kind") == "malformed").select("line_no", "line").write.mode("overwrite").parquet(
         quarantine_path)
@@ -72,6 +75,7 @@ def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pages have each in-degree, zeros included."""
     return graph.degree_distribution(graph.in_degree(web_edges(spark, tables_dir)))
 
 
@@ -93,6 +97,7 @@ def edge_import_job(cites: DataFrame, n: int, edges_path: str, vertices_path: st
 
 
 def edge_import(spark: SparkSession, tables_dir: str, n: int = 5000) -> DataFrame:
+    """Import the first ``n`` citation lines as edge and patent tables; returns the edges."""
     root = work_dir(spark, "edge-import")
     edge_import_job(read_table(spark, tables_dir, "citations"), n, f"{root}/edges", f"{root}/vertices")
     return spark.read.parquet(f"{root}/edges")

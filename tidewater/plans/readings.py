@@ -33,6 +33,7 @@ THIRTY_DAYS = dt.timedelta(days=30)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw write log of the time-series store."""
     return read_table(spark, tables_dir, "readings")
 
 
@@ -45,6 +46,7 @@ def points(spark: SparkSession, tables_dir: str, where=None, carry=("value",)) -
 
 
 def climate_temperature(spark, tables_dir, start=None, stop=None) -> DataFrame:
+    """Stored climate temperature points with ``start <= obs_time < stop``."""
     return points(spark, tables_dir, select_series(CLIMATE, TEMPERATURE) & time_range(start, stop))
 
 
@@ -144,6 +146,7 @@ def view_trend(spark: SparkSession, tables_dir: str, field: str, start="2015-12-
 
 
 def temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard panel: climate temperature means over the ten-year view at 1000-point resolution."""
     return view_trend(spark, tables_dir, TEMPERATURE)
 
 
@@ -154,6 +157,7 @@ def precipitation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_anomaly_count(spark: SparkSession, tables_dir: str, start="2015-12-31T12:00:00",
                        stop="2025-12-31T12:00:00") -> DataFrame:
+    """Dashboard panel: two-sigma temperature anomalies per station within the view."""
     return anomaly_count(spark, tables_dir, start, stop)
 
 

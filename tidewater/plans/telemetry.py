@@ -77,6 +77,7 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the delivered messages that decode."""
     good, _ = traffic.decoded(topic(spark, tables_dir))
     return good
 
