@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of one source that are sorted together.
-ROWS_PER_RANGE = 50_000
+ROWS_PER_RANGE = 10_000
 #: Relative weights of the sources in code-point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 
