@@ -111,11 +111,17 @@ def downsample_incremental(spark: SparkSession, tables_dir: str, first_run="2025
 
 
 def retention(spark: SparkSession, tables_dir: str, now=NOW, keep: dt.timedelta = KEEP) -> DataFrame:
-    """Stored points after a retention of ``keep`` at ``now``: expired months deleted, reads filtered."""
-    store = PointStore(spark, work_dir(spark, "points"), SERIES_KEYS, "obs_time", order_col="point_seq")
+    """Stored points after a retention of ``keep`` at ``now``: expired months deleted, reads filtered.
+
+    The number of expired points is written beside the store.
+    """
+    root = work_dir(spark, "retention")
+    store = PointStore(spark, f"{root}/points", SERIES_KEYS, "obs_time", order_col="point_seq")
     store.upsert(R.points(spark, tables_dir))
     cutoff = as_utc_datetime(now) - keep
-    store.expire(cutoff)
+    expiry = store.expire(cutoff)
+    spark.createDataFrame([(cutoff, expiry.expired_rows)], "cutoff timestamp, expired_points bigint").write.parquet(
+        f"{root}/expired")
     return store.read(since=cutoff).select(*SERIES_KEYS, "obs_time", "value")
 
 

@@ -77,11 +77,12 @@ def remove_tree(spark: SparkSession, path: str) -> None:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (partition folders of a table)."""
+    """Names of the sub-folders of ``path`` that hold a table's partitions, not those that readers skip."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [n for n in names if not n.startswith(("_", "."))]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
