@@ -4,7 +4,8 @@
 task. Instead the rows are range-partitioned and sorted (a distributed sort),
 each row takes its index inside its Spark partition, and a small per-partition
 count table turns those indexes into global positions. The count table has at
-most one row per Spark partition and group, so it is broadcast.
+most one row per Spark partition and group; its size is checked before it is
+broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import materialize
+from tidewater.operators.joins import attach_summary, materialize
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -34,8 +35,8 @@ def ordered_position(df: DataFrame, order: list[Column], group: list[str] | None
     counts = local.groupBy("_pid", *group).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # One row per Spark partition and group.
-    joined = local.join(F.broadcast(offsets.drop("_n")), ["_pid", *group])
+    # One row per Spark partition and group; a NULL group is a group like others.
+    joined = attach_summary(local, offsets, ["_pid", *group], weight_col="_n", salt_cols=["_idx"]).drop("_n")
     pos = F.col("_idx") - F.col("_first") + F.col("_before") + F.lit(start)
     return joined.withColumn(name, pos.cast("bigint")).drop("_pid", "_idx", "_first", "_before")
 

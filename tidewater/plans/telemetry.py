@@ -82,9 +82,14 @@ def decoded_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
-def totals(rows: DataFrame, width_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Volume per sensor and event-time window; a hot sensor is pre-summed before the shuffle."""
-    usable = rows.where(F.col("read_date").isNotNull() & F.col("atd_device_id").isNotNull())
+def totals(rows: DataFrame, width_seconds: int = WINDOW_SECONDS, need_sensor: bool = True) -> DataFrame:
+    """Volume per sensor and event-time window; a hot sensor is pre-summed before the shuffle.
+
+    Rows without a sensor id are left out, or with ``need_sensor=False`` totalled under a NULL id.
+    """
+    usable = rows.where(F.col("read_date").isNotNull())
+    if need_sensor:
+        usable = usable.where(F.col("atd_device_id").isNotNull())
     return window_sum(usable, ["atd_device_id"], width_seconds, "read_date", "volume", "window_total_volume")
 
 
@@ -96,7 +101,7 @@ def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-minute volume totals per sensor straight from the count rows."""
     good, _ = traffic.payloads(counts(spark, tables_dir))
-    return totals(good.withColumn("read_date", traffic.read_instant()))
+    return totals(good.withColumn("read_date", traffic.read_instant()), need_sensor=False)
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +129,7 @@ def replay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = read_files(spark, f"{root}/topic", PUBLISHED_SCHEMA)
     run_window_totals(spark, published, f"{root}/totals", f"{root}/checkpoint",
                       state_partitions=state_partitions_for(
-                          n_messages, most=int(spark.conf.get("spark.sql.shuffle.partitions"))))
+                          n_messages, most=int(spark.conf.get("spark.sql.shuffle.partitions"))), need_sensor=False)
     return spark.read.parquet(f"{root}/totals")
 
 
@@ -186,7 +191,7 @@ _WINDOW_SQL = """
 SELECT to_timestamp(floor(epoch(t) / 900) * 900) AS window_start,
        to_timestamp(floor(epoch(t) / 900) * 900 + 900) AS window_end,
        atd_device_id, CAST(sum(volume) AS BIGINT) AS window_total_volume
-FROM rows WHERE t IS NOT NULL AND atd_device_id IS NOT NULL GROUP BY ALL"""
+FROM rows WHERE t IS NOT NULL GROUP BY ALL"""
 
 CSV_WINDOW_TOTALS_SQL = _PAYLOAD_SQL + """, rows AS (
   SELECT atd_device_id, volume,
@@ -229,7 +234,8 @@ dec AS (
 
 MESSAGE_DECODE_SQL = _DECODED_SQL + "SELECT * EXCLUDE (publish_time) FROM dec"
 
-WINDOW_TOTALS_SQL = _DECODED_SQL + ", rows AS (SELECT atd_device_id, volume, read_date AS t FROM dec)" + _WINDOW_SQL
+WINDOW_TOTALS_SQL = (_DECODED_SQL + ", rows AS (SELECT atd_device_id, volume, read_date AS t FROM dec "
+                     "WHERE atd_device_id IS NOT NULL)" + _WINDOW_SQL)
 
 _DELIVERY_MARKS_SQL = """,
 d AS (SELECT *, floor(epoch(publish_time) / 86400) AS day,

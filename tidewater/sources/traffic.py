@@ -10,8 +10,6 @@ placed in partition CRC-32(key) mod n, ordered by event time in its partition.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +23,6 @@ READ_DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 PAYLOAD_SCHEMA = ("record_id string, atd_device_id string, read_date string, intersection_name string, "
                   "direction string, movement string, heavy_vehicle boolean, volume int, "
                   "speed_average double, bin_duration int")
-#: Declared fields of a delivered message, as the stream reads them.
-MESSAGE_SCHEMA = ("record_id string, atd_device_id string, read_date timestamp, intersection_name string, "
-                  "direction string, movement string, heavy_vehicle boolean, volume int, "
-                  "speed_average double, bin_duration int, _corrupt string")
 DECODED_FIELDS = ["record_id", "atd_device_id", "read_date", "intersection_name", "direction", "movement",
                   "heavy_vehicle", "volume", "speed_average", "bin_duration"]
 
@@ -73,38 +67,35 @@ def messages(payload: DataFrame, n_partitions: int = 3) -> DataFrame:
     return placed.select("row_no", "msg_key", "msg_value", "msg_partition", "position")
 
 
-def decode(raw: DataFrame, value_col: str = "msg_value") -> Column:
-    """The declared fields of a JSON message; ``_corrupt`` holds text that is not a JSON object."""
-    return F.from_json(F.col(value_col), MESSAGE_SCHEMA, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-        "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]"})
-
-
-#: Text fields of the payload; JSON's reader would turn a number or boolean there into text.
-STRING_FIELDS = ["record_id", "atd_device_id", "read_date", "intersection_name", "direction", "movement"]
-
-
-def _string_fields_typed(value: Column) -> Column:
-    """True unless a declared text field holds a JSON number, boolean, object or array.
-
-    The payload is a flat object, so a field's value is what follows its
-    quoted name and a colon; a string starts with a quote and a null with ``n``.
-    """
-    wrong = [value.rlike('"' + f + r'"\s*:\s*[^"n\s]') for f in STRING_FIELDS]
-    return ~F.coalesce(reduce(lambda a, b: a | b, wrong), F.lit(False))
+#: Declared fields of a message: the JSON kinds they may have and the type they are read as.
+_NUMBER = r"^(BIGINT|DECIMAL.*|DOUBLE)$"
+MESSAGE_FIELDS = {
+    "record_id": ("^STRING$", "string"), "atd_device_id": ("^STRING$", "string"), "read_date": ("^STRING$", "string"),
+    "intersection_name": ("^STRING$", "string"), "direction": ("^STRING$", "string"), "movement": ("^STRING$", "string"),
+    "heavy_vehicle": ("^BOOLEAN$", "boolean"), "volume": ("^BIGINT$", "int"), "speed_average": (_NUMBER, "double"),
+    "bin_duration": ("^BIGINT$", "int")}
 
 
 def decoded(raw: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined messages) of a topic's ``(msg_partition, msg_offset, msg_key, msg_value)``.
 
-    A message is kept when it is a JSON object whose declared fields have
-    their declared JSON types (missing or null fields give NULL).
+    A message is kept when it is one valid JSON object whose declared fields have
+    their declared JSON types. Missing and null fields give NULL; other fields are ignored.
     """
     carry = carry or [c for c in ("msg_partition", "msg_offset", "msg_key") if c in raw.columns]
-    parsed = raw.select(*carry, "msg_value", decode(raw).alias("_j"))
-    is_object = F.coalesce(F.ltrim(F.col("msg_value")).startswith("{"), F.lit(False))
-    ok = (is_object & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-          & _string_fields_typed(F.col("msg_value")))
-    good = parsed.where(ok).select(*carry, *[F.col(f"_j.{f}").alias(f) for f in DECODED_FIELDS])
-    bad = parsed.where(~ok).select(*carry, "msg_value")
-    return good, bad
+    # In brackets, so that text after the object makes the whole invalid or a second element.
+    parsed = raw.select(*carry, "msg_value", F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit("]"))).alias("_all"))
+    parsed = parsed.select("*", F.try_variant_get("_all", "$[0]", "variant").alias("_one"))
+    value, ok = {}, (F.schema_of_variant("_one").startswith("OBJECT")
+                     & F.try_variant_get("_all", "$[1]", "variant").isNull())
+    for name, (kind, type_) in MESSAGE_FIELDS.items():
+        field = F.try_variant_get("_one", f"$.{name}", "variant")
+        value[name] = F.try_variant_get("_one", f"$.{name}", type_)
+        if name == "read_date":
+            value[name] = F.try_to_timestamp(value[name], F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]"))
+        fits = F.schema_of_variant(field).rlike(kind) & value[name].isNotNull()
+        ok &= field.isNull() | F.is_variant_null(field) | fits
+    parsed = parsed.select(*carry, "msg_value", F.coalesce(ok, F.lit(False)).alias("_ok"),
+                           *(v.alias(f"_{n}") for n, v in value.items()))
+    good = parsed.where("_ok").select(*carry, *(F.col(f"_{f}").alias(f) for f in DECODED_FIELDS))
+    return good, parsed.where("not _ok").select(*carry, "msg_value")

@@ -23,10 +23,17 @@ WATERMARK = "10 seconds"
 WINDOW = "15 minutes"
 
 
-def windowed_totals(decoded: DataFrame, watermark: str = WATERMARK, width: str = WINDOW) -> DataFrame:
-    """Event-time window totals of ``volume`` per ``atd_device_id`` (batch or stream)."""
-    timed = decoded.where(F.col("read_date").isNotNull()).withWatermark("read_date", watermark)
-    usable = timed.where(F.col("atd_device_id").isNotNull())
+def windowed_totals(decoded: DataFrame, watermark: str = WATERMARK, width: str = WINDOW,
+                    need_sensor: bool = True) -> DataFrame:
+    """Event-time window totals of ``volume`` per ``atd_device_id`` (batch or stream).
+
+    Messages without a sensor id have no total unless ``need_sensor`` is false,
+    but they move the watermark like others.
+    """
+    usable = decoded.where(F.col("read_date").isNotNull()).withWatermark("read_date", watermark)
+    if need_sensor:
+        # A condition on the event time, too, is not moved below the watermark.
+        usable = usable.where(F.when(F.col("atd_device_id").isNotNull(), F.col("read_date")).isNotNull())
     agg = usable.groupBy(F.window("read_date", width).alias("w"), "atd_device_id").agg(
         F.sum(F.col("volume").cast("bigint")).alias("window_total_volume"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -70,7 +77,7 @@ def session_settings(spark: SparkSession, settings: dict):
 
 
 def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, need_sensor: bool = True):
     """Start the totals stream over ``topic`` rows into a Parquet table; returns the query.
 
     The stream has a single stateful operator, so the session is set to judge
@@ -79,7 +86,7 @@ def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, ch
     for k, v in _SINGLE_STATEFUL.items():
         spark.conf.set(k, v)
     decoded, _ = traffic.decoded(topic)
-    writer = (windowed_totals(decoded).writeStream.outputMode("append").format("parquet")
+    writer = (windowed_totals(decoded, need_sensor=need_sensor).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -98,7 +105,8 @@ def state_partitions_for(rows_per_delivery: float, rows_per_partition: int = 200
 
 
 def run_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, checkpoint: str,
-                      keep_progress: int = 1_000_000, state_partitions: int | None = None) -> StreamReport:
+                      keep_progress: int = 1_000_000, state_partitions: int | None = None,
+                      need_sensor: bool = True) -> StreamReport:
     """Process everything the topic holds now, then stop; report batches and late rows.
 
     Progress reports of every micro-batch are kept while the run lasts so the
@@ -110,7 +118,7 @@ def run_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, chec
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, settings):
-        query = start_window_totals(spark, topic, out_path, checkpoint)
+        query = start_window_totals(spark, topic, out_path, checkpoint, need_sensor=need_sensor)
         query.awaitTermination()
         progress = query.recentProgress
     batches = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
