@@ -47,10 +47,12 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     page = page.withColumn("digest", payload_digest(F.col("payload").cast("binary")))
     seen = page.select("digest", "id").distinct()
     first = seen.join(page.groupBy("digest").agg(F.min("id").alias("first")), "digest").select(
-        F.col("digest").alias("_digest"), F.col("id").alias("_id"), "first")
-    # Keyed by digest and id together: copies of one payload spread over many tasks.
-    page = page.join(first, (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id")))
-    nth = F.expr("row_number() over (partition by digest, id order by url)")
+        F.col("digest").alias("_digest"), F.struct("id").alias("_key"), "first")
+    # Keyed by digest and id together: copies of one payload spread over many tasks. Inside a
+    # struct NULL equals NULL, and the numbering below needs no second shuffle.
+    page = page.withColumn("key", F.struct("id"))
+    page = page.join(first, (F.col("digest") == F.col("_digest")) & (F.col("key") == F.col("_key")))
+    nth = F.expr("row_number() over (partition by digest, key order by url)")
     size = F.octet_length("payload")
     page = page.withColumn("nth", nth).withColumn(
         "revisit", (size >= min_revisit_bytes) & ~(F.col("id").eqNullSafe(F.col("first")) & (F.col("nth") == 1)))
