@@ -2,8 +2,8 @@
 
 Every token has a fixed random index vector with few non-zero entries. A
 token's word vector is the sum of the index vectors of the tokens around it,
-over all texts of the collection. A text is the mean and spread of its word vectors. A
-two-layer network, trained on labelled texts, gives the probability of label 1,
+over all texts of the collection. A text is the mean and spread of its word vectors and
+the mean product of neighbouring ones, which shows repetition. A two-layer network, trained on labelled texts, gives the probability of label 1,
 and a temperature fitted on texts kept out of training calibrates it.
 """
 
@@ -76,18 +76,21 @@ def word_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def _pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of the word vectors of every text; zeros for texts without tokens."""
-    out = [np.empty((0, 2 * DIMENSIONS), np.float32)]
+    """Mean, spread and mean product of neighbours of every text's word vectors; zeros for texts without tokens."""
+    out = [np.empty((0, 3 * DIMENSIONS), np.float32)]
     for _, offsets, data in blocks(column, 1 << 18):
         rows, first = _tokens(data, offsets)
         counts = np.diff(first)
-        pooled = np.zeros((len(counts), 2 * DIMENSIONS), np.float32)
+        pooled = np.zeros((len(counts), 3 * DIMENSIONS), np.float32)
         if len(rows):
             own, full = vectors[rows], counts > 0
             n = counts[full, None]
             mean = np.add.reduceat(own, first[:-1][full]) / n
             square = np.add.reduceat(own * own, first[:-1][full]) / n
-            pooled[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))])
+            own[:-1] *= own[1:]
+            own[first[1:][full] - 1] = 0  # the last word has no neighbour in its text
+            pooled[full] = np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0)),
+                                      np.add.reduceat(own, first[:-1][full]) / n])
         out.append(pooled)
     return np.concatenate(out)
 
