@@ -5,19 +5,17 @@ mean and the sample standard deviation (divisor n - 1). A point is an anomaly
 when it lies strictly outside ``[mean - k*s, mean + k*s]``. A series with one
 point (s is NULL) or with no spread (s = 0) flags nothing.
 
-Plan shape: the selected points (often the output of a last-write-wins
-shuffle) are written once, so both passes over them read that copy instead
-of repeating the shuffle; one partial/final aggregate builds the per-series
-statistics, which are small (one row per series) and are attached to the
-rows with a size-checked broadcast, so the rows are never shuffled by series.
+Plan shape: the points are joined with their own statistics in one plan, so
+Spark reads them once and reuses their shuffle. The statistics have one row per
+series, and adaptive execution broadcasts them if their measured size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import attach_summary, materialize, null_safe_condition
+from tidewater.operators.joins import attach_summary, join_summary
 
 
 def series_stats(points: DataFrame, keys: list[str], value_col: str = "value") -> DataFrame:
@@ -42,21 +40,25 @@ def _outside(value_col: str):
     return F.coalesce((F.col("stddev_value") > 0) & ((v > F.col("upper")) | (v < F.col("lower"))), F.lit(False))
 
 
-def flag_anomalies(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
-                   stats: DataFrame | None = None, time_col: str | None = None, **join_options) -> DataFrame:
-    """The points strictly outside their series' k-sigma band, with the band's statistics.
+def _with_band(points: DataFrame, keys: list[str], k: float, value_col: str, time_col: str | None = None,
+               **join_options) -> DataFrame:
+    """The points with the statistics and the band of their series.
 
-    ``time_col`` spreads the rows of a very large series over several tasks
-    when the statistics are too many to broadcast (see ``attach_summary``).
+    With ``join_options`` (see ``attach_summary``) the statistics are written
+    and counted first, and ``time_col`` spreads the rows of very large series.
     """
-    if stats is None:
-        points = materialize(points, "points")
-        stats = series_stats(points, keys, value_col)
-    stats = with_bounds(stats, k)
-    summary = stats.select(*keys, "n_points", "mean_value", "stddev_value", "lower", "upper")
-    joined = attach_summary(points, summary, keys, weight_col="n_points",
-                            salt_cols=[time_col] if time_col else None, **join_options).drop("n_points")
-    return joined.where(_outside(value_col))
+    stats = with_bounds(series_stats(points, keys, value_col), k)
+    if join_options:
+        return attach_summary(points, stats, keys, weight_col="n_points", salt_cols=[time_col] if time_col else None,
+                              **join_options)
+    return join_summary(points, stats, keys)
+
+
+def flag_anomalies(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
+                   time_col: str | None = None, **join_options) -> DataFrame:
+    """The points strictly outside their series' k-sigma band, with the band's statistics."""
+    joined = _with_band(points, keys, k, value_col, time_col, **join_options)
+    return joined.where(_outside(value_col)).drop("n_points")
 
 
 def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_time", k: float = 2.0,
@@ -67,26 +69,22 @@ def anomaly_summary(points: DataFrame, keys: list[str], time_col: str = "obs_tim
     ties going to the earlier time; its time and value are NULL when nothing
     is flagged. Series without anomalies keep a row with a count of 0.
     """
-    points = materialize(points, "points")
-    stats = materialize(with_bounds(series_stats(points, keys, value_col), k))
-    flagged = flag_anomalies(points, keys, k, value_col, stats=stats.drop("lower", "upper"), time_col=time_col)
-    extreme = _extreme(time_col, value_col)
-    per_series = flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_flagged"), extreme.alias("_x"))
-    renamed = per_series.select(*[F.col(kk).alias(f"_f{i}") for i, kk in enumerate(keys)], "n_flagged", "_x")
-    cond = null_safe_condition(stats, renamed, [(kk, f"_f{i}") for i, kk in enumerate(keys)])
-    out = stats.join(renamed, cond, "left")
-    n_flagged = F.coalesce(F.col("n_flagged"), F.lit(0)).cast("bigint")
-    return out.select(
-        *keys, "n_points", "mean_value", "stddev_value", "lower", "upper",
-        n_flagged.alias("n_flagged"),
-        (n_flagged / F.col("n_points")).alias("flagged_share"),
+    stats = ["n_points", "mean_value", "stddev_value", "lower", "upper"]
+    per_series = _with_band(points, keys, k, value_col).groupBy(*keys).agg(
+        *(F.max(c).alias(c) for c in stats),  # the same on every row of a series
+        F.count_if(_outside(value_col)).cast("bigint").alias("n_flagged"),
+        _extreme(time_col, value_col, _outside(value_col)).alias("_x"))
+    return per_series.select(
+        *keys, *stats, "n_flagged", (F.col("n_flagged") / F.col("n_points")).alias("flagged_share"),
         F.col("_x.t").alias(f"extreme_{time_col}" if time_col != "obs_time" else "extreme_time"),
         F.col("_x.v").alias("extreme_value"),
     )
 
 
-def _extreme(time_col: str, value_col: str):
+def _extreme(time_col: str, value_col: str, among: Column | None = None):
     order = F.struct(F.abs(F.col(value_col) - F.col("mean_value")), -F.unix_micros(F.col(time_col)))
+    if among is not None:
+        order = F.when(among, order)  # rows without an order are passed over
     return F.max_by(F.struct(F.col(time_col).alias("t"), F.col(value_col).alias("v"),
                              F.col("mean_value").alias("m"), F.col("stddev_value").alias("s")), order)
 
@@ -103,9 +101,5 @@ def most_extreme(points: DataFrame, keys: list[str], time_col: str = "obs_time",
 def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
                   time_col: str | None = None, **join_options) -> DataFrame:
     """Per series holding points: how many are anomalies (0 when none, or when s is NULL)."""
-    points = materialize(points, "points")
-    stats = with_bounds(series_stats(points, keys, value_col), k)
-    joined = attach_summary(points, stats.select(*keys, "n_points", "stddev_value", "lower", "upper"), keys,
-                            weight_col="n_points",
-                            salt_cols=[time_col] if time_col else None, **join_options)
+    joined = _with_band(points, keys, k, value_col, time_col, **join_options)
     return joined.groupBy(*keys).agg(F.count_if(_outside(value_col)).cast("bigint").alias("anomaly_count"))

@@ -67,19 +67,21 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: st
     summary = materialize(summary)
     limit = broadcast_limit(rows) if max_rows is None else max_rows
     if summary.count() <= limit:
-        return _join(rows, summary, keys, how, broadcast=True)
+        return join_summary(rows, summary, keys, how, broadcast=True)
     if weight_col is None or not salt_cols:
-        return _join(rows, summary, keys, how)
+        return join_summary(rows, summary, keys, how)
     n_salts = F.greatest(F.lit(1), F.ceil(F.col(weight_col) / F.lit(rows_per_salt))).cast("int")
     hot = materialize(summary.where(F.col(weight_col) > rows_per_salt).select(*keys, n_salts.alias("_salts")))
-    with_salts = _join(rows, hot, keys, "left", broadcast=True)
+    with_salts = join_summary(rows, hot, keys, "left", broadcast=True)
     spread = F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.col("_salts"), F.lit(1)).cast("bigint")).cast("int")
     salted_rows = with_salts.withColumn("_salt", spread).drop("_salts")
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join(salted_rows, copies, keys + ["_salt"], how).drop("_salt")
+    return join_summary(salted_rows, copies, keys + ["_salt"], how).drop("_salt")
 
 
-def _join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str, broadcast: bool = False) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner",
+                 broadcast: bool = False) -> DataFrame:
+    """Join ``summary`` (unique on ``keys``) onto ``rows`` in one plan; NULL keys match NULL keys."""
     renamed = summary
     pairs = []
     for i, k in enumerate(keys):
