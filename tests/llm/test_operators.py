@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -93,7 +94,6 @@ def test_close_links_miss_no_pair(spark, monkeypatch, long_list):
         for _ in range(40):
             prints.add(p ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3))))
     prints = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
-    import numpy as np
     keys = np.zeros(len(prints), np.int64)
     a, b = simhash._links(keys, np.array(prints), 2)
     root = {i: i for i in range(len(prints))}
@@ -171,7 +171,6 @@ def test_top_k(spark):
     vectors += [(500, None), (600, [None] * 12), (700, [float("nan")] * 12), (None, [1.0] * 12), (801, [0.5] * 12)]
     df = spark.createDataFrame(vectors, "vec_id bigint, e array<float>").repartition(4)
     rows = df.where(topk.is_finite("e")).select("vec_id", topk.quantised("e").alias("vector"))
-    import numpy as np
     fine = {i: np.floor(1024 * np.array(v, np.float32).astype(float)).astype(int) for i, v in vectors
             if i is not None and v and None not in v and not np.isnan(v).any()}
     expected = [(q, n + 1, i, -s) for q in fine if q % 100 == 0
@@ -269,9 +268,8 @@ def test_license_notices(spark, odd_texts):
         "you may not use this file except in compliance with their License", "cc by nc", "éMIT license"]
     found = by_id(licenses.scan_licenses(docs_of(spark, texts)))
     n = len(odd_texts)
-    assert [found[n + i].labels for i in range(9)] == ["mit", "", "mit", found[n + 3].labels,
-                                                     "gpl", "mit", "apache", "", ""]
-    assert "cc-by-nc" in found[n + 3].labels.split(",") and found[n + 3].base_labels == ""
+    assert [found[n + i].labels for i in range(9)] == ["mit", "", "mit", "cc-by-nc", "gpl", "mit", "apache", "", ""]
+    assert found[n + 3].base_labels == ""
     assert (found[n].n_base, found[n].first_word, found[n].last_word, found[n].score) == (1, 73, 73, 1.0)
     assert (found[n + 2].n_base, found[n + 2].first_word, found[n + 2].last_word) == (2, 0, 2)
     assert 0.9 <= found[n + 6].score < 1 and found[0].n_words == 0 and found[0].first_word is None
@@ -291,10 +289,9 @@ def test_template_join_finds_what_comparing_all_finds(spark):
         w, expected = text.split(), set()
         for start in range(-32, len(w), 32):
             block = set(w[max(0, start):start + 64])
-            for template, label in licenses.TEMPLATES.items():
-                t = set(template.split())
-                if len(t & block) >= 0.9 * len(t) - 1e-9:
-                    expected.add(label)
+            matched = [(set(t.split()), label) for t, label in licenses.TEMPLATES.items()]
+            matched = [(t, label) for t, label in matched if len(t & block) >= 0.9 * len(t) - 1e-9]
+            expected |= {label for t, label in matched if not any(t < other for other, _ in matched)}
         assert set(filter(None, found[i].labels.split(","))) - set(found[i].base_labels.split(",")) == \
             expected - set(found[i].base_labels.split(",")), text
 

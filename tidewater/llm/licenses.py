@@ -87,9 +87,12 @@ class _Index:
             self.templates.append((frozenset(ordered), len(ordered), least, label))
         self.is_prefix = np.array([r in self.prefixes for r in self.rank] + [False])  # the last is for unknown words
 
-    def matches(self, block: list[int]) -> Iterator[tuple[str, float]]:
-        """Labels of the templates that a block's distinct known words match, with their containment."""
-        block, tried = sorted(block), set()
+    def matches(self, block: list[int]) -> list[tuple[str, float]]:
+        """Labels of the templates that a block's distinct known words match, with their containment.
+
+        A template whose words all stand in another match (one notice names a variant of the other) is left out.
+        """
+        block, tried, found = sorted(block), set(), []
         for at, word in enumerate(block):
             for template, place in self.prefixes.get(word, ()):
                 if template in tried:
@@ -100,7 +103,8 @@ class _Index:
                     continue
                 shared = len(words.intersection(block))
                 if shared >= least:
-                    yield label, shared / size
+                    found.append((words, label, shared / size))
+        return [(label, share) for words, label, share in found if not any(words < other for other, _, _ in found)]
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, phrases: dict[str, str] = PHRASES,
