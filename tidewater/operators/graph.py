@@ -10,7 +10,7 @@ lets a lost executor recompute only the current level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import materialize
@@ -53,7 +53,7 @@ def top_by_degree(degrees: DataFrame, k: int, id_col: str = "vertex") -> DataFra
 def neighbors(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """``(vertex, neighbor, direction)`` for query vertices ``ids``: ``in`` (neighbor -> vertex), ``out``."""
     d = distinct_edges(edges)
-    q = F.broadcast(ids.select(F.col("vertex").alias("_q")).distinct())
+    q = ids.select(F.col("vertex").alias("_q")).distinct()
     incoming = d.join(q, d["dst"] == q["_q"]).select(
         F.col("dst").alias("vertex"), F.col("src").alias("neighbor"), F.lit("in").alias("direction"))
     outgoing = d.join(q, d["src"] == q["_q"]).select(
@@ -97,11 +97,10 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     if first.isEmpty():
         return first.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
     first.write.partitionBy("hops").parquet(visited)
-    # The targets are a short parameter list (a few ids), held on the driver.
-    wanted = sorted({r[0] for r in targets.select("vertex").collect()}) if targets is not None else None
-    size, found = _level_counts(_level(spark, visited, 0), wanted)
-    level = 0
-    while size and (max_hops is None or level < max_hops):
+    wanted = materialize(targets.select("vertex").where("vertex is not null").distinct()) if targets is not None else None
+    missing = _rest(wanted, spark.read.parquet(visited))
+    level, size = 0, 1
+    while size and missing != 0 and (max_hops is None or level < max_hops):
         frontier = _level(spark, visited, level)
         level += 1
         step = frontier.join(adj, frontier["vertex"] == adj["src"])
@@ -113,11 +112,10 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
         merged = cand.unionByName(seen).groupBy("vertex").agg(
             F.max("_seen").alias("_seen"), *([F.min("path").alias("path")] if with_paths else []))
         new = merged.where(F.col("_seen") == 0).drop("_seen").withColumn("hops", F.lit(level))
-        new.write.mode("append").partitionBy("hops").parquet(visited)
-        size, hits = _level_counts(_level(spark, visited, level), wanted)
-        found += hits
-        if wanted is not None and found >= len(wanted):
-            break
+        written = Observation()
+        new.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("hops").parquet(visited)
+        size = written.get["n"]
+        missing = _rest(wanted, spark.read.parquet(visited)) if size else missing
     out = spark.read.parquet(visited)
     return out.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
 
@@ -126,8 +124,6 @@ def _level(spark, visited: str, level: int) -> DataFrame:
     return spark.read.parquet(visited).where(F.col("hops") == level)
 
 
-def _level_counts(level: DataFrame, wanted: list | None) -> tuple[int, int]:
-    """Rows of a level and how many of them are targets, in one small job."""
-    hit = F.col("vertex").isin(wanted) if wanted else F.lit(False)
-    row = level.agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("hits")).first()
-    return int(row["n"]), int(row["hits"] or 0)
+def _rest(wanted: DataFrame | None, visited: DataFrame) -> int | None:
+    """How many of the ``wanted`` vertices are not visited yet; None if none are named."""
+    return None if wanted is None else wanted.join(visited, "vertex", "left_anti").count()
