@@ -80,17 +80,17 @@ def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, ch
                         available_now: bool = True, need_sensor: bool = True):
     """Start the totals stream over ``topic`` rows into a Parquet table; returns the query.
 
-    The stream has a single stateful operator, so the session is set to judge
-    late rows against the current watermark (see ``_SINGLE_STATEFUL``).
+    The stream has a single stateful operator and judges late rows against the
+    current watermark (see ``_SINGLE_STATEFUL``). It copies the session's settings
+    when it starts, so the session itself keeps its own.
     """
-    for k, v in _SINGLE_STATEFUL.items():
-        spark.conf.set(k, v)
     decoded, _ = traffic.decoded(topic)
     writer = (windowed_totals(decoded, need_sensor=need_sensor).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session_settings(spark, _SINGLE_STATEFUL):
+        return writer.start()
 
 
 def state_partitions_for(rows_per_delivery: float, rows_per_partition: int = 200_000,
@@ -114,7 +114,7 @@ def run_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, chec
     number of state-store partitions of a new stream (an existing checkpoint
     keeps its own).
     """
-    settings = {_PROGRESS_KEPT: str(keep_progress), **_SINGLE_STATEFUL}
+    settings = {_PROGRESS_KEPT: str(keep_progress)}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, settings):
