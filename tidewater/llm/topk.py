@@ -55,6 +55,15 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))[:k]]
 
 
+def _merge(winners: list[tuple[np.ndarray, ...]], k: int) -> list[np.ndarray]:
+    """The k best of each query over all tiles, so that a block sends no more than that."""
+    query, ids, scores = (np.concatenate(c) for c in zip(*winners))
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return [query[kept], ids[order][kept], scores[order][kept]]
+
+
 def _score_blocks(k: int):
     def score(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
@@ -72,7 +81,7 @@ def _score_blocks(k: int):
                     for q, column in enumerate(np.ascontiguousarray(scores.T)):
                         best = _best(column, tile_ids, query_ids[b + q], k)
                         found.append((np.full(len(best), query_ids[b + q]), tile_ids[best], column[best]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
+        columns = _merge(found, k) if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     return score
