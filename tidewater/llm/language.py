@@ -157,9 +157,11 @@ class Network:
 def train(texts: DataFrame, text: str = "text", language: str = "lang", *, limit: int = TEXTS_PER_LANGUAGE) -> Network | None:
     """Train on up to ``limit`` texts of each language, those of the smallest text hashes; None without any."""
     labelled = texts.where(F.col(language).isNotNull() & F.col(text).isNotNull() & (F.col(text) != ""))
-    order = Window.partitionBy("_lang").orderBy("_hash")
-    chosen = (labelled.select(F.col(language).alias("_lang"), F.xxhash64(text).alias("_hash")).distinct()
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n"))
+    chosen = labelled.select(F.col(language).alias("_lang"), F.xxhash64(text).alias("_hash")).distinct()
+    # First within 256 parts of a language, so that no task sorts all texts of a common one.
+    for part in (["_lang", F.pmod("_hash", F.lit(256))], ["_lang"]):
+        order = Window.partitionBy(*part).orderBy("_hash")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n")
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("hash"))
     rows = rows.join(F.broadcast(chosen), (F.col("lang") == F.col("_lang")) & (F.col("hash") == F.col("_hash"))).select(
         "text", "lang", "hash")  # ``limit`` hashes for each language
