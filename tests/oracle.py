@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -24,7 +25,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo") and hasattr(v, "timestamp"):
+    if isinstance(v, dt.date):  # times, too
         ts = pd.Timestamp(v)
         if ts is pd.NaT:
             return None

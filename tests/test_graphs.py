@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.oracle import assert_same, duckdb_frame
+from tidewater.operators import graph
 from tidewater.plans import graphs as G
 
 CASES = [
@@ -97,3 +99,31 @@ def test_shortest_citation_paths(spark, data_root, where):
     got = sorted((r["source"], r["target"], r["hops"], tuple(r["path"])) for r in
                  G.shortest_path(spark, tables).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_page_rank(spark, data_root, where):
+    tables = f"{data_root}/{where}"
+    edges = duckdb_frame(tables, f"SELECT DISTINCT src, dst FROM ({G.EDGE_SCAN_SQL})")
+    ids = np.unique(edges[["src", "dst"]].to_numpy())
+    src, dst = (np.searchsorted(ids, edges[c]) for c in ("src", "dst"))
+    out = np.bincount(src, minlength=len(ids))
+    want = np.full(len(ids), 1 / len(ids))
+    for _ in range(300):
+        received = np.bincount(dst, want[src] / out[src], minlength=len(ids))
+        want = 0.15 / len(ids) + 0.85 * (received + want[out == 0].sum() / len(ids))
+    got = {r["vertex"]: r["rank"] for r in G.page_rank(spark, tables).collect()}
+    assert sorted(got) == ids.tolist()
+    ranks = np.array([got[v] for v in ids.tolist()])
+    assert np.all(np.abs(ranks - want) <= 1e-3 * want)
+    assert abs(ranks.sum() - 1) < 1e-9 and ranks.min() >= 0.15 / len(ids)
+
+
+def test_page_rank_of_traps_and_of_nothing(spark):
+    # 1 links to itself only, 2 and 3 to each other, 4 feeds both, 5 is a dead end.
+    edges = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (4, 1), (4, 2), (4, 5)], "src bigint, dst bigint")
+    got = {r["vertex"]: r["rank"] for r in graph.page_rank(edges).collect()}
+    jump = 0.03 + 0.17 * got[5]
+    assert got[4] == pytest.approx(jump, rel=1e-3)
+    assert got[1] == pytest.approx((jump + 0.85 * got[4] / 3) / 0.15, rel=1e-3)
+    assert graph.page_rank(edges.where("false")).count() == 0

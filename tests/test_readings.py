@@ -27,6 +27,8 @@ CASES = [
     (R.coverage, R.COVERAGE_SQL),
     (R.gaps, R.GAPS_SQL),
     (R.daily_extremes, R.DAILY_EXTREMES_SQL),
+    (R.anomaly_episodes, R.ANOMALY_EPISODES_SQL),
+    (R.gaps_by_station, R.GAPS_BY_STATION_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (T.message_decode, T.MESSAGE_DECODE_SQL),
     (T.window_totals, T.WINDOW_TOTALS_SQL),
     (T.heavy_vehicle_share, T.HEAVY_VEHICLE_SHARE_SQL),
+    (T.peak_hours, T.PEAK_HOURS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

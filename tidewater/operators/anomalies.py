@@ -12,7 +12,7 @@ series, and adaptive execution broadcasts them if their measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import attach_summary, join_summary
@@ -98,6 +98,34 @@ def most_extreme(points: DataFrame, keys: list[str], time_col: str = "obs_time",
                              ((F.col("_x.v") - F.col("_x.m")) / F.col("_x.s")).alias("z_score"))
 
 
+def episodes(flagged: DataFrame, keys: list[str], time_col: str = "obs_time", value_col: str = "value",
+             quiet_seconds: int = 86400) -> DataFrame:
+    """Runs of anomalies on the same side of the mean, ended by more than ``quiet_seconds`` without one.
+
+    ``flagged`` comes from ``flag_anomalies``. Anomalies in one slice of
+    ``quiet_seconds`` always share an episode, so each slice shrinks to one row
+    first, and only those rows are put in order: a series with very many
+    anomalies brings one row for each slice to its task.
+    """
+    high = F.col(value_col) > F.col("mean_value")
+    height = F.when(high, F.col(value_col)).otherwise(-F.col(value_col))
+    kind = F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("kind")
+    part = F.floor(F.unix_seconds(time_col) / F.lit(quiet_seconds)).alias("_slice")
+    slices = flagged.groupBy(*keys, kind, part).agg(
+        F.min(time_col).alias("start_time"), F.max(time_col).alias("end_time"), F.count(F.lit(1)).alias("n_points"),
+        F.max(F.struct(height.alias("height"), (-F.unix_micros(time_col)).alias("before"))).alias("_peak"))
+    in_order = Window.partitionBy(*keys, "kind").orderBy("_slice")
+    quiet = F.unix_micros("start_time") - F.unix_micros(F.lag("end_time").over(in_order))
+    begins = F.coalesce((quiet > quiet_seconds * 1_000_000).cast("int"), F.lit(1))
+    numbered = slices.withColumn("_begins", begins).withColumn("_episode", F.sum("_begins").over(in_order))
+    found = numbered.groupBy(*keys, "kind", "_episode").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.sum("n_points").alias("n_points"), F.max("_peak").alias("_peak"))
+    peak = F.when(F.col("kind") == "high", F.col("_peak.height")).otherwise(-F.col("_peak.height"))
+    return found.select(*keys, "kind", "start_time", "end_time", "n_points",
+                        F.timestamp_micros(-F.col("_peak.before")).alias("peak_time"), peak.alias("peak_value"))
+
+
 def anomaly_count(points: DataFrame, keys: list[str], k: float = 2.0, value_col: str = "value",
                   time_col: str | None = None, **join_options) -> DataFrame:
     """Per series holding points: how many are anomalies (0 when none, or when s is NULL)."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import materialize
-from tidewater.session import work_dir
+from tidewater.session import remove_tree, work_dir
 
 
 def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -120,6 +120,52 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     return out.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
 
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Rank of every vertex: the share of visits of a reader who follows links and now and then jumps anywhere.
+
+    Each rank lies within ``tolerance``, relative to its size, of the exact
+    one. A vertex without outgoing edges passes its rank to all vertices alike.
+    That adds the same amount everywhere, so the ranks are found without it and
+    scaled to a sum of 1 at the end.
+
+    A step is one join with the edges and one sum by vertex. Every few steps the
+    ranks are written to the checkpoint folder, which keeps the plan short.
+    """
+    spark = edges.sparkSession
+    d = distinct_edges(edges)
+    links = materialize(d.join(d.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "src"), "links")
+    ranks = vertices(links).select("vertex", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before"))
+    written, left = None, float("inf")
+    while left > tolerance:
+        for _ in range(3):
+            passed = ranks.join(links, ranks["vertex"] == links["src"]).select(
+                F.col("dst").alias("vertex"), (damping * F.col("rank") / F.col("out")).alias("rank"),
+                F.lit(0.0).alias("before"))
+            kept = ranks.select("vertex", F.lit(1.0).alias("rank"), F.col("rank").alias("before"))
+            ranks = passed.unionByName(kept).groupBy("vertex").agg(F.sum("rank").alias("rank"),
+                                                                   F.max("before").alias("before"))
+        growth, path = Observation(), work_dir(spark, "ranks")
+        gained = F.greatest(F.col("rank") - F.col("before"), F.lit(0.0))
+        ranks.observe(growth, F.max(gained / F.col("rank")).alias("share"), F.sum(gained).alias("total")).write.parquet(
+            path)
+        if written:
+            remove_tree(spark, written)
+        written, ranks = path, spark.read.parquet(path)
+        left = _still_to_come(growth.get["share"] or 0.0, growth.get["total"] or 0.0, damping)
+    total = ranks.agg(F.sum("rank").alias("_total"))
+    return ranks.crossJoin(F.broadcast(total)).select("vertex", (F.col("rank") / F.col("_total")).alias("rank"))
+
+
+def _still_to_come(share: float, total: float, damping: float) -> float:
+    """Bound on what later steps add to any rank, relative to its size.
+
+    Ranks only grow, from 1. If no rank grew by more than ``share`` of itself, no
+    later step adds more than that share; and all steps after the next n add up
+    to at most ``total * damping ** (n + 1) / (1 - damping)``. The best n counts.
+    """
+    return min(n * share + total * damping ** (n + 1) / (1 - damping) for n in range(1000))
+
+
 def _level(spark, visited: str, level: int) -> DataFrame:
     return spark.read.parquet(visited).where(F.col("hops") == level)
 

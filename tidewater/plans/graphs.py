@@ -119,6 +119,11 @@ def top_cited(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return out.select("rank", "patent", "in_degree", (F.col("in_degree") / (F.col("_n") - 1)).alias("centrality"))
 
 
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of the web-link dump with its rank by incoming links, weighted by the linking pages' ranks."""
+    return graph.page_rank(web_edges(spark, tables_dir))
+
+
 def hops_from_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop distance from the smallest source page to every page it reaches."""
     edges = web_edges(spark, tables_dir)

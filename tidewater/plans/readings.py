@@ -93,6 +93,13 @@ def sigma_anomalies(spark: SparkSession, tables_dir: str, start="2024-01-01T00:0
     return anomalies.flag_anomalies(pts, ["station"], k, time_col="obs_time").select("station", "obs_time", "value")
 
 
+def anomaly_episodes(spark: SparkSession, tables_dir: str, start="2024-01-01T00:00:00",
+                     stop="2026-01-01T00:00:00", k: float = 2.0) -> DataFrame:
+    """Cold snaps and heat waves: anomalies of a station that follow each other within 24 hours."""
+    pts = climate_temperature(spark, tables_dir, start, stop)
+    return anomalies.episodes(anomalies.flag_anomalies(pts, ["station"], k), ["station"])
+
+
 def anomaly_count(spark: SparkSession, tables_dir: str, start="2025-06-01T00:00:00",
                   stop="2025-07-01T00:00:00", k: float = 2.0) -> DataFrame:
     """Anomalies per station in a view, statistics over that view only."""
@@ -196,6 +203,12 @@ def gaps(spark: SparkSession, tables_dir: str, cadence_seconds: int = 3600) -> D
     return quality.gaps(points(spark, tables_dir), SERIES_KEYS, cadence_seconds)
 
 
+def gaps_by_station(spark: SparkSession, tables_dir: str, cadence_seconds: int = 3600) -> DataFrame:
+    """Times when a station reported nothing at all, over all of its fields together."""
+    times = readings(spark, tables_dir).select("station", "obs_time").distinct()
+    return quality.gaps(times, ["station"], cadence_seconds)
+
+
 # Reference SQL (DuckDB dialect, tables as views of the same names) stating what
 # each analysis returns; the tests compare the Spark plans with it.
 _STORED_POINTS_SQL = """
@@ -245,6 +258,18 @@ SIGMA_ANOMALIES_SQL = _CLIMATE_TEMPERATURE_SQL.format(
 SELECT p.station, p.obs_time, p.value FROM pts p JOIN stats USING (station)
 WHERE s > 0 AND (p.value > m + 2 * s OR p.value < m - 2 * s)"""
 
+ANOMALY_EPISODES_SQL = _CLIMATE_TEMPERATURE_SQL.format(
+    start="2024-01-01 00:00:00+00", stop="2026-01-01 00:00:00+00") + """,
+a AS (SELECT station, CASE WHEN value > m THEN 'high' ELSE 'low' END AS kind, obs_time, value
+      FROM pts JOIN stats USING (station) WHERE s > 0 AND (value > m + 2 * s OR value < m - 2 * s)),
+b AS (SELECT *, CASE WHEN obs_time - lag(obs_time) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins
+      FROM a WINDOW w AS (PARTITION BY station, kind ORDER BY obs_time)),
+e AS (SELECT *, sum(begins) OVER (PARTITION BY station, kind ORDER BY obs_time) AS episode FROM b)
+SELECT station, kind, min(obs_time) AS start_time, max(obs_time) AS end_time, count(*) AS n_points,
+       arg_max(obs_time, (CASE kind WHEN 'high' THEN value ELSE -value END, -epoch_us(obs_time))) AS peak_time,
+       CASE kind WHEN 'high' THEN max(value) ELSE min(value) END AS peak_value
+FROM e GROUP BY station, kind, episode"""
+
 
 def _anomaly_count_sql(start: str, stop: str) -> str:
     return _CLIMATE_TEMPERATURE_SQL.format(start=start, stop=stop) + """
@@ -349,3 +374,10 @@ SELECT * FROM (
              PARTITION BY measurement, station, precip_type, field ORDER BY obs_time)) AS BIGINT) AS gap_seconds
   FROM pts)
 WHERE gap_seconds > 3600"""
+
+GAPS_BY_STATION_SQL = """
+SELECT * FROM (
+  SELECT station, lag(obs_time) OVER w AS gap_start, obs_time AS gap_end,
+         CAST(epoch(obs_time) - epoch(lag(obs_time) OVER w) AS BIGINT) AS gap_seconds
+  FROM (SELECT DISTINCT station, obs_time FROM readings) WINDOW w AS (PARTITION BY station ORDER BY obs_time))
+WHERE gap_seconds > 3600"""

@@ -152,6 +152,36 @@ def heavy_vehicle_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("heavy_share", share)
 
 
+def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: the busiest hour, starting at any quarter, and how evenly it flows.
+
+    A day has at most 96 quarter-hour totals for each sensor, so they are laid
+    out as one array and its 93 possible hours are compared in place.
+    """
+    quarters, in_hour = 86400 // WINDOW_SECONDS, 3600 // WINDOW_SECONDS
+    since = F.unix_seconds("window_start")
+    day = F.date_from_unix_date(F.floor(since / F.lit(86400)).cast("int"))
+    slot = (F.pmod(since, F.lit(86400)) / F.lit(WINDOW_SECONDS)).cast("int")
+    days = csv_window_totals(spark, tables_dir).groupBy("atd_device_id", day.alias("day")).agg(
+        F.sum("window_total_volume").alias("day_volume"),
+        F.map_from_entries(F.collect_list(F.struct(slot, "window_total_volume"))).alias("_filled"))
+    flow = F.transform(F.sequence(F.lit(0), F.lit(quarters - 1)),
+                       lambda i: F.coalesce(F.col("_filled")[i], F.lit(0).cast("bigint")))
+
+    def hour(i):
+        volumes = [F.col("_flow")[i + q] for q in range(in_hour)]
+        return F.struct(sum(volumes[1:], volumes[0]).alias("volume"), (-i).alias("before"),
+                        F.greatest(*volumes).alias("largest"))
+
+    hours = F.transform(F.sequence(F.lit(0), F.lit(quarters - in_hour)), hour)
+    best = days.withColumn("_flow", flow).withColumn("_peak", F.array_max(hours))
+    start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400 - F.col("_peak.before") * WINDOW_SECONDS)
+    return best.select("atd_device_id", "day", "day_volume", start.alias("peak_start"),
+                       F.col("_peak.volume").alias("peak_volume"),
+                       F.when(F.col("_peak.largest") > 0, F.col("_peak.volume") / (in_hour * F.col("_peak.largest")))
+                       .alias("peak_factor"))
+
+
 def key_spread(spark: SparkSession, tables_dir: str, n: int = TOPIC_PARTITIONS) -> DataFrame:
     """How message keys spread over ``n`` hashed partitions, empty partitions included."""
     return quality.key_spread(spark, topic(spark, tables_dir), "msg_key", "msg_partition", n)
@@ -177,7 +207,7 @@ WITH pay AS (
          CAST(bin_duration AS INTEGER) AS bin_duration
   FROM traffic_counts
   WHERE {_INT_OK.format(c='volume')} AND {_INT_OK.format(c='bin_duration')}
-    AND (coalesce(speed_average = '', false) OR {_DEC_OK.format(c='speed_average')}))
+    AND (coalesce(speed_average = '', true) OR {_DEC_OK.format(c='speed_average')}))
 """
 
 TELEMETRY_PAYLOAD_SQL = _PAYLOAD_SQL + "SELECT * FROM pay"
@@ -276,3 +306,17 @@ SELECT atd_device_id, to_timestamp(floor(epoch(t) / 86400) * 86400) AS day,
        CASE WHEN sum(volume) <> 0 THEN sum(CASE WHEN heavy_vehicle THEN volume ELSE 0 END) / sum(volume) END
          AS heavy_share
 FROM rows WHERE t IS NOT NULL GROUP BY ALL"""
+
+PEAK_HOURS_SQL = f"""
+WITH w AS (SELECT atd_device_id, window_start, window_total_volume AS v,
+                  CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day FROM ({CSV_WINDOW_TOTALS_SQL})),
+days AS (SELECT atd_device_id, day, CAST(sum(v) AS BIGINT) AS day_volume FROM w GROUP BY ALL),
+q AS (SELECT d.*, i, coalesce(v, 0) AS v FROM days d CROSS JOIN range(96) t(i)
+      LEFT JOIN w ON w.atd_device_id IS NOT DISTINCT FROM d.atd_device_id AND w.day = d.day
+                 AND epoch(w.window_start) % 86400 = i * 900),
+h AS (SELECT atd_device_id, day, day_volume, i, sum(v) OVER hour AS volume, max(v) OVER hour AS largest FROM q
+      WINDOW hour AS (PARTITION BY atd_device_id, day ORDER BY i ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING))
+SELECT atd_device_id, day, day_volume,
+       to_timestamp(epoch(day) + i * 900) AS peak_start,
+       CAST(volume AS BIGINT) AS peak_volume, CASE WHEN largest > 0 THEN volume / (4 * largest) END AS peak_factor
+FROM h WHERE i <= 92 QUALIFY row_number() OVER (PARTITION BY atd_device_id, day ORDER BY volume DESC, i) = 1"""

@@ -3,7 +3,7 @@
 A count row becomes a payload of ten fields: six strings copied unchanged,
 ``heavy_vehicle`` (true only for the text ``true`` in any case), ``volume``
 and ``bin_duration`` (required 32-bit integers) and ``speed_average`` (a
-decimal, empty meaning NULL). Rows whose required numbers are unreadable go to
+decimal, an empty or missing cell meaning NULL). Rows whose required numbers are unreadable go to
 a quarantine. A message is the payload as JSON, keyed by the sensor id and
 placed in partition CRC-32(key) mod n, ordered by event time in its partition.
 """
@@ -28,7 +28,7 @@ DECODED_FIELDS = ["record_id", "atd_device_id", "read_date", "intersection_name"
 
 
 def _reason() -> Column:
-    speed_ok = F.coalesce(F.col("speed_average") == "", F.lit(False)) | is_decimal("speed_average")
+    speed_ok = F.coalesce(F.col("speed_average") == "", F.lit(True)) | is_decimal("speed_average")
     return (F.when(~is_integer("volume"), F.lit("unreadable_volume"))
              .when(~is_integer("bin_duration"), F.lit("unreadable_bin_duration"))
              .when(~speed_ok, F.lit("unreadable_speed_average")))
