@@ -83,8 +83,8 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
 
     Each level costs one shuffle: the candidates and the visited set are
     grouped by vertex together, keeping vertices not seen before. The visited
-    set is one Parquet folder partitioned by hop count; each new level is
-    appended to it, and the next frontier is read back by partition.
+    set is one Parquet folder partitioned by hop count. Each new level is
+    written as a partition of its own, which is the next frontier.
     """
     spark = edges.sparkSession
     adj = _adjacency(edges)
@@ -96,28 +96,29 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     first = start.select(*cols)
     if first.isEmpty():
         return first.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
-    first.write.partitionBy("hops").parquet(visited)
+    schema = first.drop("hops").schema
+    everyone = lambda: spark.read.schema(first.schema).parquet(visited)
+    first.drop("hops").write.parquet(f"{visited}/hops=0")
     wanted = materialize(targets.select("vertex").where("vertex is not null").distinct()) if targets is not None else None
-    missing = _rest(wanted, spark.read.parquet(visited))
+    missing = _rest(wanted, everyone())
     level, size = 0, 1
     while size and missing != 0 and (max_hops is None or level < max_hops):
-        frontier = _level(spark, visited, level)
+        frontier = spark.read.schema(schema).parquet(f"{visited}/hops={level}")
         level += 1
         step = frontier.join(adj, frontier["vertex"] == adj["src"])
         cand = step.select(F.col("dst").alias("vertex"), F.lit(0).alias("_seen"),
                            *([F.concat("path", F.array("dst")).alias("path")] if with_paths else []))
-        seen = spark.read.parquet(visited).select(
+        seen = everyone().select(
             "vertex", F.lit(1).alias("_seen"), *([F.lit(None).cast("array<bigint>").alias("path")]
                                                  if with_paths else []))
         merged = cand.unionByName(seen).groupBy("vertex").agg(
             F.max("_seen").alias("_seen"), *([F.min("path").alias("path")] if with_paths else []))
-        new = merged.where(F.col("_seen") == 0).drop("_seen").withColumn("hops", F.lit(level))
+        new = merged.where(F.col("_seen") == 0).drop("_seen")
         written = Observation()
-        new.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("hops").parquet(visited)
+        new.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(f"{visited}/hops={level}")
         size = written.get["n"]
-        missing = _rest(wanted, spark.read.parquet(visited)) if size else missing
-    out = spark.read.parquet(visited)
-    return out.select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
+        missing = _rest(wanted, everyone()) if size else missing
+    return everyone().select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -166,10 +167,6 @@ def _still_to_come(share: float, total: float, damping: float) -> float:
     return min(n * share + total * damping ** (n + 1) / (1 - damping) for n in range(1000))
 
 
-def _level(spark, visited: str, level: int) -> DataFrame:
-    return spark.read.parquet(visited).where(F.col("hops") == level)
-
-
 def _rest(wanted: DataFrame | None, visited: DataFrame) -> int | None:
     """How many of the ``wanted`` vertices are not visited yet; None if none are named."""
     return None if wanted is None else wanted.join(visited, "vertex", "left_anti").count()
