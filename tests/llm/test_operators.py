@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions on small rows made up for these tests."""
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import random
@@ -260,6 +261,19 @@ def test_small_payloads_are_never_revisits(spark):
     assert dict(map(tuple, kinds)) == {"1": "response", "2": "response", "3": "response", "4": "revisit"}
 
 
+def test_archive_dates_are_utc_in_any_session_zone(spark):
+    pages = spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        record = warc.records(pages).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = dt.datetime.fromisoformat(record.split("WARC-Date: ")[1].split("\r\n")[0])
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=10)
+
+
+
 def test_license_notices(spark, odd_texts):
     rng = random.Random(8)
     texts = odd_texts + [

@@ -59,6 +59,7 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     known_id = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
     name = lambda id_, n: F.concat(F.lit("<urn:sha1:"), F.sha1(F.concat_ws("|", id_, "digest", n).cast("binary")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(_END))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     body = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("payload")))
     refers = F.concat(F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
                             "WARC-Refers-To: "), name(known_id("first"), F.lit("1")),
@@ -66,7 +67,7 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     return page.select(F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name(known_id("id"), F.col("nth").cast("string")),
-        F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
         F.lit("\r\nPage-ID: "), known_id("id"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"),
