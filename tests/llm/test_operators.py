@@ -331,6 +331,22 @@ def test_benchmark_passages(spark, odd_texts):
     assert decontaminate.benchmark_overlaps(docs_of(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_every_overlap_within_the_limits_counts():
+    rng = random.Random(12)
+    passages = decontaminate._Passages([0, 1], [words(rng, 15), words(rng, 60)], decontaminate.MASKS)
+    for n in (2, 3):
+        for places in combinations(range(15), n):
+            text = passages.words[0].copy()
+            text[list(places)] = 0
+            assert passages.overlap(text, 0, 0)[2] == 15 - n, places
+    text = passages.words[1].copy()
+    text[13:60:3] = 0  # a copied run beside a rest with too many other words
+    start, length, equal = passages.overlap(text, 1, 0)
+    assert start == 0 and equal > 13 and equal >= 0.8 * length
+    text[10:] = 0
+    assert passages.overlap(text, 1, 0) is None
+
+
 def test_benchmark_in_blocks(spark, monkeypatch):
     rng = random.Random(11)
     items = [words(rng, 30) for _ in range(12)]

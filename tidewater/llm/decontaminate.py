@@ -4,12 +4,13 @@ A seed looks at some of ``SPAN`` consecutive words and ignores the others, so
 it still hits where words were replaced. Several fixed masks ignore different
 places. The hashes under every mask at every word of the training texts are
 joined with those of the benchmark. Around each hit the passage is laid beside the text, and
-the best stretch of equal words, with few replaced ones, is measured.
+of all stretches with few enough replaced words the one with the most equal words is measured.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 from math import ceil
 
@@ -27,7 +28,7 @@ SPAN = len(MASKS[0])
 #: A passage counts as found from so many equal words on, or all words of a shorter one.
 MIN_WORDS = 12
 #: Share of equal words in the measured stretch.
-MIN_IDENTITY = 0.8
+MIN_IDENTITY = Fraction(8, 10)
 #: Passages with fewer words are everyday phrases and take no part.
 SHORTEST = 5
 #: Benchmark words that are held by a task at once; more are searched block by block.
@@ -99,18 +100,28 @@ class _Passages:
         return np.unique(np.concatenate(found), axis=0)
 
     def overlap(self, words: np.ndarray, passage: int, shift: int) -> tuple[int, int, int] | None:
-        """``start, length, equal`` of the best stretch of the passage laid over the text at ``shift``."""
+        """``start, length, equal`` of the passage laid over the text at ``shift``.
+
+        Of all stretches that hold ``MIN_IDENTITY``, it is the one with the most equal words.
+        """
         own = self.words[passage]
         low, high = max(0, -shift), min(len(own), len(words) - shift)
         equal = own[low:high] == words[shift + low:shift + high]
-        total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
-        gain = total - np.minimum.accumulate(total)
-        end = int(gain.argmax())
-        start = int(total[:end + 1].argmin())
-        n_equal = int(equal[start:end].sum())
-        if n_equal < min(MIN_WORDS, len(own)) or n_equal < MIN_IDENTITY * (end - start):
+        least = min(MIN_WORDS, len(own))
+        if np.count_nonzero(equal) < least:
+            return None
+        part, whole = MIN_IDENTITY.as_integer_ratio()
+        # A stretch holds the share if the total at its end is not below the one at its start.
+        total = np.concatenate([[0], np.cumsum(np.where(equal, whole - part, -part))])
+        highest = np.maximum.accumulate(total[::-1])[::-1]  # from each place on
+        ends = np.searchsorted(-highest, -total, "right") - 1  # the furthest for every start
+        n_before = np.concatenate([[0], np.cumsum(equal)])
+        counts = n_before[ends] - n_before
+        best = int(counts.argmax())
+        if counts[best] < least:
             return None
-        return low + start, end - start, n_equal
+        places = best + np.flatnonzero(equal[best:ends[best]])
+        return low + int(places[0]), int(places[-1] - places[0]) + 1, len(places)
 
 
 def _blocks_of(benchmark: DataFrame, item_id: str, text: str, masks: tuple[str, ...]) -> Iterator[_Passages]:
