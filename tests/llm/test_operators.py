@@ -347,6 +347,18 @@ def test_every_overlap_within_the_limits_counts():
     assert passages.overlap(text, 1, 0) is None
 
 
+def test_case_and_punctuation_of_any_script_do_not_count(spark):
+    rng = random.Random(13)
+    items = [words(rng, 15, "fr"), words(rng, 15, "de"), "Ο λόγος της γης και της θάλασσας είναι παλιός όσο ο κόσμος"]
+    texts = [f"{words(rng, 9)} «{change(item)}» {words(rng, 9)}" for item in items for change in (str.upper, str.title)]
+    texts += [f"“{item.replace(' ', '—')}”…" for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.benchmark_overlaps(docs_of(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {
+        (i, item, 1.0) for i, item in enumerate([0, 0, 1, 1, 2, 2, 0, 1, 2])}
+    assert decontaminate.drop_contaminated(docs_of(spark, texts), bench).count() == 0
+
+
 def test_benchmark_in_blocks(spark, monkeypatch):
     rng = random.Random(11)
     items = [words(rng, 30) for _ in range(12)]

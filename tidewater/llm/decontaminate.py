@@ -9,6 +9,7 @@ of all stretches with few enough replaced words the one with the most equal word
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
@@ -38,11 +39,28 @@ _KINDS = np.ones(256, np.uint8)
 _KINDS[[b for b in range(128) if not chr(b).isalnum()]] = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Punctuation, symbols and spaces beyond ASCII; there are none above these planes.
+_SIGNS = frozenset(c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] in "PSZ")
+
+
+def _plain(text: bytes) -> bytes:
+    """``text`` without differences of case in any script, and with spaces for ``_SIGNS``."""
+    if text.isascii():
+        return text.lower()
+    text = text.decode(errors="replace").casefold()
+    for sign in _SIGNS.intersection(text):
+        text = text.replace(sign, " ")
+    return text.encode()
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the first word of every text and the end."""
-    data = _LOWER[data]
+    if len(data) and data.max() > 127:
+        texts = [_plain(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
+        offsets = np.cumsum([0, *map(len, texts)])
+        data = np.frombuffer(b"".join(texts), np.uint8)
+    else:
+        data = _LOWER[data]
     starts, ends = runs(_KINDS[data], offsets)
     return SpanHashes(data).of(starts, ends), np.searchsorted(starts, offsets)
 
