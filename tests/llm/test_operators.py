@@ -347,6 +347,17 @@ def test_every_overlap_within_the_limits_counts():
     assert passages.overlap(text, 1, 0) is None
 
 
+def test_seeds_hit_every_overlap_within_the_limits():
+    masks = [sum(1 << i for i, used in enumerate(mask) if used == "1") for mask in decontaminate.MASKS]
+    for n in range(12, 30):  # a longer stretch has a half of 15 words or more with the same share
+        replaced = np.array([sum(1 << i for i in places) for places in combinations(range(n), min(n - 12, n // 5))])
+        missed = np.ones(len(replaced), bool)
+        for mask in masks:
+            for shift in range(n - decontaminate.SPAN + 1):
+                missed &= (replaced & mask << shift) != 0
+        assert not missed.any(), (n, missed.sum())
+
+
 def test_case_and_punctuation_of_any_script_do_not_count(spark):
     rng = random.Random(13)
     items = [words(rng, 15, "fr"), words(rng, 15, "de"), "Ο λόγος της γης και της θάλασσας είναι παλιός όσο ο κόσμος"]

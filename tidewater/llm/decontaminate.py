@@ -23,8 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.llm.arrays import SpanHashes, blocks, mix, runs
 
-#: Word places that each seed compares (1) and ignores (0).
-MASKS = ("11101001101", "11010110011", "10110011011", "11111110000")
+#: Word places that each seed compares (1) and ignores (0). Wherever the replaced words stand, one of them hits every
+#: stretch within the limits below: up to 29 words by enumeration, and a longer one has a half within the limits.
+MASKS = ("11101001101", "11010110011", "10110011011", "11111110000", "11000101111", "10011100111", "10101101011",
+         "01110111010", "00101110111")
 SPAN = len(MASKS[0])
 #: A passage counts as found from so many equal words on, or all words of a shorter one.
 MIN_WORDS = 12
@@ -33,7 +35,7 @@ MIN_IDENTITY = Fraction(8, 10)
 #: Passages with fewer words are everyday phrases and take no part.
 SHORTEST = 5
 #: Benchmark words that are held by a task at once; more are searched block by block.
-WORDS_PER_BLOCK = 2_000_000
+WORDS_PER_BLOCK = 1_000_000
 
 _KINDS = np.ones(256, np.uint8)
 _KINDS[[b for b in range(128) if not chr(b).isalnum()]] = 0
