@@ -290,6 +290,21 @@ def test_license_notices(spark, odd_texts):
     assert found[6].n_words == 9000
 
 
+def test_a_notice_beside_a_larger_one_counts(spark):
+    by, sa, nc = (f"licensed under CC {kind} 4.0" for kind in ("BY", "BY-SA", "BY-NC"))
+    cases = {
+        f"Text {by}, images {sa}": "cc-by,cc-by-sa", f"Images {sa}, text {by}": "cc-by,cc-by-sa", sa: "cc-by-sa",
+        f"{sa}. {sa}. {sa}": "cc-by-sa", f"Version 4.0, {sa}": "cc-by-sa", f"{sa}, images {nc}": "cc-by-nc,cc-by-sa",
+        f"{sa}, images {nc}, text {by}": "cc-by,cc-by-nc,cc-by-sa", "CC BY-SA 4.0 licensed, under way": "cc-by-sa",
+        "; ".join([sa] * 40): "cc-by-sa", by: "cc-by"}
+    found = by_id(licenses.scan_licenses(docs_of(spark, [*cases, f"{by}. Il aime sa maison. {by}"])))
+    assert {text: found[i].labels for i, text in enumerate(cases)} == cases
+    assert "cc-by" in found[len(cases)].labels.split(",")
+    own = {"cc by": "cc-by", "cc by sa": "cc-by-sa"}
+    found = by_id(licenses.scan_licenses(docs_of(spark, ["CC BY-SA", "CC BY or CC BY-SA"]), templates=own))
+    assert [found[i].labels for i in range(2)] == ["cc-by-sa", "cc-by,cc-by-sa"]
+
+
 def test_template_join_finds_what_comparing_all_finds(spark):
     rng = random.Random(9)
     pool = sorted({w for t in licenses.TEMPLATES for w in t.split()})
@@ -299,13 +314,19 @@ def test_template_join_finds_what_comparing_all_finds(spark):
         rng.shuffle(w)
         texts.append(" ".join(rng.choices(pool, k=rng.randint(0, 50)) + w[rng.randint(0, 2):]))
     found = by_id(licenses.scan_licenses(docs_of(spark, texts)))
+
+    def alone(template, w):
+        small = next(t.split() for t in licenses.TEMPLATES if set(t.split()) == template)
+        larger = [(t.split(), 0.9 * len(set(t.split()))) for t in licenses.TEMPLATES if template < set(t.split())]
+        return licenses.stands_alone(list(enumerate(w)), small, len(template), larger)
+
     for i, text in enumerate(texts):
         w, expected = text.split(), set()
         for start in range(-32, len(w), 32):
             block = set(w[max(0, start):start + 64])
             matched = [(set(t.split()), label) for t, label in licenses.TEMPLATES.items()]
             matched = [(t, label) for t, label in matched if len(t & block) >= 0.9 * len(t) - 1e-9]
-            expected |= {label for t, label in matched if not any(t < other for other, _ in matched)}
+            expected |= {label for t, label in matched if not any(t < other for other, _ in matched) or alone(t, w)}
         assert set(filter(None, found[i].labels.split(","))) - set(found[i].base_labels.split(",")) == \
             expected - set(found[i].base_labels.split(",")), text
 

@@ -8,10 +8,14 @@ words. Words are ordered from rare to common over the whole collection. A block
 that matches must share a word with the template's prefix, its few rarest
 words. The place of the first shared word and the block's length bound the
 overlap still possible, and only what passes is counted out.
+
+Some templates hold all words of another one ("cc by sa 4 0" and "cc by 4 0").
+Where both match, the smaller one counts only if it also stands outside the larger.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from math import ceil
 
@@ -70,6 +74,44 @@ def _hashes(words: list[str]) -> np.ndarray:
     return SpanHashes(data).of(starts, ends)
 
 
+def stands_alone(found: list[tuple[int, int]], small: list[int], least: int,
+                 larger: list[tuple[list[int], int]]) -> bool:
+    """Whether a template stands somewhere without being part of a ``larger`` one.
+
+    ``found`` has the places and words in a text, ``small`` a template's words in
+    order and ``least`` how many different ones must be there; so do ``larger``.
+    """
+    places = [place for place, _ in found]
+
+    def is_part(first: int, last: int) -> bool:
+        inside = {word for _, word in found[bisect_left(places, first):bisect_right(places, last)]}
+        return any(len(inside.intersection(words)) >= n for words, n in larger)
+
+    # Words that the larger templates have before and after the small one.
+    before = max(min(words.index(w) for w in small) for words, _ in larger)
+    after = max(min(words[::-1].index(w) for w in small) for words, _ in larger)
+    rest, starts = dict(found), [None] * len(small)
+    for last, word in found:  # the shortest stretches with all words in order
+        for i in reversed(range(len(small))):
+            if small[i] == word:
+                starts[i] = starts[i - 1] if i else last
+        first = starts[-1]
+        if first is not None:
+            starts = [None] * len(small)
+            if last - first < BLOCK_WORDS:
+                if not is_part(first - before, last + after):
+                    return True
+                for place in range(first - before, last + after + 1):
+                    rest.pop(place, None)
+    latest: dict[int, int] = {}
+    for last, word in rest.items():  # what is left, in any order
+        latest[word] = last
+        near = sorted(latest[w] for w in set(small) if last - latest.get(w, -BLOCK_WORDS) < BLOCK_WORDS)
+        if word in small and len(near) >= least and not is_part(near[-least], last):
+            return True
+    return False
+
+
 class _Index:
     """Templates with their words from rare to common, and the prefixes that blocks are looked up by."""
 
@@ -78,33 +120,41 @@ class _Index:
         rank = {w: i for i, w in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
         self.rank = np.array([rank[w] for w in words])
         self.prefixes: dict[int, list[tuple[int, int]]] = {}
-        self.templates = []
+        self.templates, self.in_order = [], []
         for text, label in templates.items():
             ordered = sorted({rank[w] for w in text.split()})
             least = ceil(containment * len(ordered) - 1e-9)
             for place, word in enumerate(ordered[:len(ordered) - least + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.templates), place))
             self.templates.append((frozenset(ordered), len(ordered), least, label))
+            self.in_order.append([rank[w] for w in text.split()])
+        self.larger = [[i for i, other in enumerate(self.templates) if words < other[0]]
+                       for words, *_ in self.templates]
         self.is_prefix = np.array([r in self.prefixes for r in self.rank] + [False])  # the last is for unknown words
 
-    def matches(self, block: list[int]) -> list[tuple[str, float]]:
-        """Labels of the templates that a block's distinct known words match, with their containment.
-
-        A template whose words all stand in another match (one notice names a variant of the other) is left out.
-        """
-        block, tried, found = sorted(block), set(), []
+    def matches(self, block: list[int]) -> dict[int, float]:
+        """The templates that a block's distinct known words match, with their containment."""
+        block, tried, found = sorted(block), set(), {}
         for at, word in enumerate(block):
             for template, place in self.prefixes.get(word, ()):
                 if template in tried:
                     continue
                 tried.add(template)
-                words, size, least, label = self.templates[template]
+                words, size, least, _ = self.templates[template]
                 if len(block) < least or 1 + min(size - place - 1, len(block) - at - 1) < least:
                     continue
                 shared = len(words.intersection(block))
                 if shared >= least:
-                    found.append((words, label, shared / size))
-        return [(label, share) for words, label, share in found if not any(words < other for other, _, _ in found)]
+                    found[template] = shared / size
+        return found
+
+    def alone(self, template: int, ids: np.ndarray) -> bool:
+        """Whether a template stands in a text without being part of a larger one."""
+        larger = [(self.in_order[i], self.templates[i][2]) for i in self.larger[template]]
+        words = np.where(ids >= 0, self.rank[ids], -1)
+        places = np.flatnonzero(np.isin(words, [w for other, _ in larger for w in other]))
+        return stands_alone(list(zip(places.tolist(), words[places].tolist())), self.in_order[template],
+                            self.templates[template][2], larger)
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, phrases: dict[str, str] = PHRASES,
@@ -146,13 +196,19 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
                 at = at[ids[at + i] == word]
             places += at.tolist()
             labels |= {label} if len(at) else set()
-        found, best = set(labels), float(bool(labels))
+        found, best, alone = set(labels), float(bool(labels)), {}
         half = BLOCK_WORDS // 2
         halves = np.unique(known[index.is_prefix[ids[known]]] // half)
         for start in np.unique(np.concatenate([halves, halves - 1])):
             inside = ids[max(0, start * half):(start + 2) * half]
-            for label, share in index.matches(np.unique(index.rank[inside[inside >= 0]]).tolist()):
-                found.add(label)
+            matches = index.matches(np.unique(index.rank[inside[inside >= 0]]).tolist())
+            for template, share in matches.items():
+                if not matches.keys().isdisjoint(index.larger[template]):
+                    if template not in alone:
+                        alone[template] = index.alone(template, ids)
+                    if not alone[template]:
+                        continue
+                found.add(index.templates[template][3])
                 best = max(best, share)
         return (len(ids), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(labels)), ",".join(sorted(found)), best)
