@@ -21,7 +21,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_no int, line string")
 
 
-PREAMBLE = ["latitude,longitude,elevation", "64.8378,-147.716,136.0", ""]
+PREAMBLE = ["latitude,longitude,elevation", "12.5,-34.25,90.0", ""]
 
 
 def test_climate_files_accept_reject_and_dedupe(spark):
@@ -213,7 +213,8 @@ def test_decode_quarantines_wrong_json_types(spark):
               '[1, 2]', '', None, '{}']
     raw = spark.createDataFrame([(0, i, "k", v) for i, v in enumerate(values)],
                                 "msg_partition int, msg_offset long, msg_key string, msg_value string")
-    ok, bad = traffic.decoded(raw)
+    messages = traffic.decode(raw)
+    ok, bad = traffic.decoded(messages), traffic.quarantined(messages)
     assert sorted(r["msg_offset"] for r in ok.collect()) == [0, 8]
     assert sorted(r["msg_offset"] for r in bad.collect()) == [1, 2, 3, 4, 5, 6, 7]
     row = [r for r in ok.collect() if r["msg_offset"] == 0][0]

@@ -1,6 +1,7 @@
 """Input at the edge of what jobs accept. All rows, JSON texts included, are made up for these tests."""
 
 import datetime as dt
+import json
 import struct
 
 import pytest
@@ -12,6 +13,7 @@ from tidewater.session import work_dir
 from tidewater.sources import traffic
 from tidewater.sources.store import PointStore
 from tidewater.sources.tables import read_table
+from tidewater.streaming.window_totals import session_settings
 
 
 def test_numbers_keep_every_digit(spark):
@@ -32,11 +34,22 @@ def test_numbers_keep_every_digit(spark):
     ("{'record_id': 'a'}", False), ('{"record_id": "a"} trailing', False), ('{"record_id":"a"} {"record_id":"b"}', False),
     ('{"record_id":"a"},{"record_id":"b"}', False), ('{"speed_average": "NaN"}', False), ('{"direction": 5}', False),
     ('{"volume": "3"}', False), ('{"volume": 99999999999}', False), ('[1]', False), ('7', False), ('', False),
+    ('{"record_id":"a"}] trailing', False), ('{"record_id":"a"}],[1', False), ('{"record_id":"a"},"b"]', False),
+    ('{"record_id":"a","record_id":"b"}', False), ('{"read_date": "2024-07-08T12:30"}', True),
     ('{"record_id": "a"', False), (None, False), ('{"read_date": "yesterday"}', False), ('null', False)])
 def test_messages_are_decoded_strictly(spark, message, fine):
     raw = spark.createDataFrame([(0, 1, "k", message)], "msg_partition int, msg_offset bigint, msg_key string, msg_value string")
-    good, bad = traffic.decoded(raw)
-    assert (good.count(), bad.count()) == (int(fine), int(not fine))
+    messages = traffic.decode(raw)
+    assert [traffic.decoded(messages).count(), traffic.quarantined(messages).count()] == [int(fine), int(not fine)]
+
+
+def test_message_times_are_utc_in_any_session(spark):
+    times = {"2024-07-08T12:30:00.250": 250_000, "2024-07-08T12:30": 0, "2024-07-08T12:30:00": 0}
+    raw = spark.createDataFrame([(json.dumps({"read_date": t}),) for t in times], "msg_value string")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        found = traffic.decode(raw).select(F.unix_micros("read_date")).collect()
+    start = int(dt.datetime(2024, 7, 8, 12, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert sorted(r[0] for r in found) == sorted(start + after for after in times.values())
 
 
 def test_rows_without_a_sensor_are_published_and_totalled(spark, data_root):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timebuckets import bucket_start
 from tidewater.operators import quality
+from tidewater.operators.joins import materialize
 from tidewater.operators.ordering import first_rows
 from tidewater.operators.windows import window_sum
 from tidewater.session import work_dir
@@ -71,15 +72,14 @@ def telemetry_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the delivered messages; undecodable ones go to a quarantine table."""
-    good, bad = traffic.decoded(topic(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(work_dir(spark, "message-quarantine"))
-    return good
+    messages = materialize(traffic.decode(topic(spark, tables_dir)), "messages")
+    traffic.quarantined(messages).write.parquet(work_dir(spark, "message-quarantine"))
+    return traffic.decoded(messages)
 
 
 def decoded_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the delivered messages that decode."""
-    good, _ = traffic.decoded(topic(spark, tables_dir))
-    return good
+    return traffic.decoded(traffic.decode(topic(spark, tables_dir)))
 
 
 def totals(rows: DataFrame, width_seconds: int = WINDOW_SECONDS, need_sensor: bool = True) -> DataFrame:
@@ -112,7 +112,7 @@ def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from tidewater.streaming.window_totals import late_by_sensor
     raw = topic(spark, tables_dir)
-    good, _ = traffic.decoded(raw, carry=["msg_partition", "msg_offset", "msg_key", "publish_time"])
+    good = traffic.decoded(traffic.decode(raw, carry=["publish_time"]))
     days = good.withColumn("_delivery", F.floor(F.unix_seconds("publish_time") / F.lit(86400)))
     return late_by_sensor(days, "_delivery")
 

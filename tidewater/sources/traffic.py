@@ -23,8 +23,6 @@ READ_DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 PAYLOAD_SCHEMA = ("record_id string, atd_device_id string, read_date string, intersection_name string, "
                   "direction string, movement string, heavy_vehicle boolean, volume int, "
                   "speed_average double, bin_duration int")
-DECODED_FIELDS = ["record_id", "atd_device_id", "read_date", "intersection_name", "direction", "movement",
-                  "heavy_vehicle", "volume", "speed_average", "bin_duration"]
 
 
 def _reason() -> Column:
@@ -68,34 +66,64 @@ def messages(payload: DataFrame, n_partitions: int = 3) -> DataFrame:
 
 
 #: Declared fields of a message: the JSON kinds they may have and the type they are read as.
-_NUMBER = r"^(BIGINT|DECIMAL.*|DOUBLE)$"
 MESSAGE_FIELDS = {
-    "record_id": ("^STRING$", "string"), "atd_device_id": ("^STRING$", "string"), "read_date": ("^STRING$", "string"),
-    "intersection_name": ("^STRING$", "string"), "direction": ("^STRING$", "string"), "movement": ("^STRING$", "string"),
-    "heavy_vehicle": ("^BOOLEAN$", "boolean"), "volume": ("^BIGINT$", "int"), "speed_average": (_NUMBER, "double"),
-    "bin_duration": ("^BIGINT$", "int")}
+    "record_id": ("STRING", "string"), "atd_device_id": ("STRING", "string"), "read_date": ("STRING", "string"),
+    "intersection_name": ("STRING", "string"), "direction": ("STRING", "string"), "movement": ("STRING", "string"),
+    "heavy_vehicle": ("BOOLEAN", "boolean"), "volume": ("BIGINT", "int"),
+    "speed_average": ("BIGINT|DECIMAL|DOUBLE", "double"), "bin_duration": ("BIGINT", "int")}
 
 
-def decoded(raw: DataFrame, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined messages) of a topic's ``(msg_partition, msg_offset, msg_key, msg_value)``.
+def _once(name: str, value: Column) -> Column:
+    """A column that later steps read instead of computing it again; Spark doesn't copy what lies behind an explode."""
+    return F.explode(F.array(value)).alias(name)
 
-    A message is kept when it is one valid JSON object whose declared fields have
-    their declared JSON types. Missing and null fields give NULL; other fields are ignored.
+
+def message_instant(text: Column) -> Column:
+    """ISO-8601 text without a zone, seconds and their fraction optional, as a UTC instant."""
+    whole = F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d$"), F.concat(text, F.lit(":00"))).when(
+        text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?$"), text)
+    return F.concat(whole, F.lit("Z")).try_cast("timestamp")
+
+
+def decode(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The messages ``(msg_partition, msg_offset, msg_key, msg_value)`` with their declared fields.
+
+    A message decodes if it is one valid JSON object, its declared fields have
+    their declared JSON types and no key stands in it twice. Missing and null
+    fields give NULL; other fields are ignored. ``decodes`` tells messages apart,
+    and ``msg_value`` stays for those that don't decode.
     """
     carry = carry or [c for c in ("msg_partition", "msg_offset", "msg_key") if c in raw.columns]
-    # In brackets, so that text after the object makes the whole invalid or a second element.
-    parsed = raw.select(*carry, "msg_value", F.try_parse_json(F.concat(F.lit("["), "msg_value", F.lit("]"))).alias("_all"))
-    parsed = parsed.select("*", F.try_variant_get("_all", "$[0]", "variant").alias("_one"))
-    value, ok = {}, (F.schema_of_variant("_one").startswith("OBJECT")
-                     & F.try_variant_get("_all", "$[1]", "variant").isNull())
-    for name, (kind, type_) in MESSAGE_FIELDS.items():
-        field = F.try_variant_get("_one", f"$.{name}", "variant")
-        value[name] = F.try_variant_get("_one", f"$.{name}", type_)
-        if name == "read_date":
-            value[name] = F.try_to_timestamp(value[name], F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]"))
-        fits = F.schema_of_variant(field).rlike(kind) & value[name].isNotNull()
-        ok &= field.isNull() | F.is_variant_null(field) | fits
-    parsed = parsed.select(*carry, "msg_value", F.coalesce(ok, F.lit(False)).alias("_ok"),
-                           *(v.alias(f"_{n}") for n, v in value.items()))
-    good = parsed.where("_ok").select(*carry, *(F.col(f"_{f}").alias(f) for f in DECODED_FIELDS))
-    return good, parsed.where("not _ok").select(*carry, "msg_value")
+    # The parser stops at the bracket that closes the first one. The hash stands last only if that is our own.
+    end = F.sha2("msg_value", 256)
+    whole = F.concat(F.lit("["), "msg_value", F.lit(',"'), end, F.lit('"]'))
+    parsed = raw.select(*carry, "msg_value", _once("_all", F.try_parse_json(whole)))
+    alone = (F.try_variant_get("_all", "$[1]", "string") == end) & F.try_variant_get("_all", "$[2]", "variant").isNull()
+    fields = F.struct(F.try_variant_get("_all", "$[0]", "map<string,variant>").isNotNull().alias("_object"),
+                      *(F.try_variant_get("_all", f"$[0].{name}", "variant").alias(name) for name in MESSAGE_FIELDS))
+    parsed = parsed.select(*carry, "msg_value", _once("_found", F.when(alone, fields)))
+    kinds = F.struct(*(F.schema_of_variant(F.col(f"_found.{name}")).alias(name) for name in MESSAGE_FIELDS))
+    values = F.struct(*(F.try_variant_get(F.col(f"_found.{name}"), "$", type_).alias(name)
+                        for name, (_, type_) in MESSAGE_FIELDS.items()))
+    parsed = parsed.select(*carry, "msg_value", "_found._object", _once("_read", F.struct(
+        kinds.alias("kinds"), values.alias("values"), message_instant(F.try_variant_get("_found.read_date", "$", "string"))
+        .alias("instant"))))
+    fits = F.col("_object")
+    value = {name: F.col(f"_read.values.{name}") for name in MESSAGE_FIELDS} | {"read_date": F.col("_read.instant")}
+    for name, (allowed, _) in MESSAGE_FIELDS.items():
+        kind = F.coalesce(f"_read.kinds.{name}", F.lit("VOID"))
+        fits &= (kind == "VOID") | (F.substring_index(kind, "(", 1).isin(allowed.split("|")) & value[name].isNotNull())
+    typed = F.struct(*(v.alias(n) for n, v in value.items()))
+    parsed = parsed.select(*carry, "msg_value", _once("_typed", F.when(fits, typed)))
+    return parsed.select(*carry, "_typed.*", F.col("_typed").isNotNull().alias("decodes"),
+                         F.when(F.col("_typed").isNull(), F.col("msg_value")).alias("msg_value"))
+
+
+def decoded(messages: DataFrame) -> DataFrame:
+    """The rows of ``decode`` whose message decodes."""
+    return messages.where("decodes").drop("decodes", "msg_value")
+
+
+def quarantined(messages: DataFrame) -> DataFrame:
+    """The messages of ``decode`` that don't decode, with where they stand in the topic."""
+    return messages.where("not decodes").drop(*MESSAGE_FIELDS, "decodes")

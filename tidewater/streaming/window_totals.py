@@ -84,7 +84,7 @@ def start_window_totals(spark: SparkSession, topic: DataFrame, out_path: str, ch
     current watermark (see ``_SINGLE_STATEFUL``). It copies the session's settings
     when it starts, so the session itself keeps its own.
     """
-    decoded, _ = traffic.decoded(topic)
+    decoded = traffic.decoded(traffic.decode(topic))
     writer = (windowed_totals(decoded, need_sensor=need_sensor).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     if available_now:
