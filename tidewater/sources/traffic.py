@@ -69,8 +69,10 @@ def messages(payload: DataFrame, n_partitions: int = 3) -> DataFrame:
 MESSAGE_FIELDS = {
     "record_id": ("STRING", "string"), "atd_device_id": ("STRING", "string"), "read_date": ("STRING", "string"),
     "intersection_name": ("STRING", "string"), "direction": ("STRING", "string"), "movement": ("STRING", "string"),
-    "heavy_vehicle": ("BOOLEAN", "boolean"), "volume": ("BIGINT", "int"),
-    "speed_average": ("BIGINT|DECIMAL|DOUBLE", "double"), "bin_duration": ("BIGINT", "int")}
+    "heavy_vehicle": ("BOOLEAN", "boolean"), "volume": ("BIGINT", "bigint"),
+    "speed_average": (r"BIGINT|DECIMAL\S+|DOUBLE", "double"), "bin_duration": ("BIGINT", "bigint")}
+#: The schema text of a message cut down to its declared fields, if they have the right kinds.
+_KINDS = "^OBJECT<" + ", ".join(f"{name}: ({kinds}|VOID)" for name, (kinds, _) in sorted(MESSAGE_FIELDS.items())) + ">$"
 
 
 def _once(name: str, value: Column) -> Column:
@@ -85,6 +87,10 @@ def message_instant(text: Column) -> Column:
     return F.concat(whole, F.lit("Z")).try_cast("timestamp")
 
 
+def _as_int(number: Column) -> Column:
+    return number.try_cast("int")
+
+
 def decode(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The messages ``(msg_partition, msg_offset, msg_key, msg_value)`` with their declared fields.
 
@@ -99,20 +105,17 @@ def decode(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     whole = F.concat(F.lit("["), "msg_value", F.lit(',"'), end, F.lit('"]'))
     parsed = raw.select(*carry, "msg_value", _once("_all", F.try_parse_json(whole)))
     alone = (F.try_variant_get("_all", "$[1]", "string") == end) & F.try_variant_get("_all", "$[2]", "variant").isNull()
-    fields = F.struct(F.try_variant_get("_all", "$[0]", "map<string,variant>").isNotNull().alias("_object"),
-                      *(F.try_variant_get("_all", f"$[0].{name}", "variant").alias(name) for name in MESSAGE_FIELDS))
-    parsed = parsed.select(*carry, "msg_value", _once("_found", F.when(alone, fields)))
-    kinds = F.struct(*(F.schema_of_variant(F.col(f"_found.{name}")).alias(name) for name in MESSAGE_FIELDS))
-    values = F.struct(*(F.try_variant_get(F.col(f"_found.{name}"), "$", type_).alias(name)
-                        for name, (_, type_) in MESSAGE_FIELDS.items()))
-    parsed = parsed.select(*carry, "msg_value", "_found._object", _once("_read", F.struct(
-        kinds.alias("kinds"), values.alias("values"), message_instant(F.try_variant_get("_found.read_date", "$", "string"))
-        .alias("instant"))))
-    fits = F.col("_object")
-    value = {name: F.col(f"_read.values.{name}") for name in MESSAGE_FIELDS} | {"read_date": F.col("_read.instant")}
-    for name, (allowed, _) in MESSAGE_FIELDS.items():
-        kind = F.coalesce(f"_read.kinds.{name}", F.lit("VOID"))
-        fits &= (kind == "VOID") | (F.substring_index(kind, "(", 1).isin(allowed.split("|")) & value[name].isNotNull())
+    as_struct = lambda types: F.try_variant_get("_all", "$[0]", f"struct<{', '.join(types)}>")
+    declared = F.to_variant_object(as_struct(f"{name}: variant" for name in MESSAGE_FIELDS))
+    parsed = parsed.select(*carry, "msg_value", _once("_read", F.struct(
+        alone.alias("alone"), F.schema_of_variant(declared).alias("kinds"),
+        as_struct(f"{name}: {type_}" for name, (_, type_) in MESSAGE_FIELDS.items()).alias("values"))))
+    value = {name: F.col(f"_read.values.{name}") for name in MESSAGE_FIELDS}
+    fits = F.col("_read.alone") & F.col("_read.kinds").rlike(_KINDS)
+    for name, read in [("read_date", message_instant), ("volume", _as_int), ("bin_duration", _as_int)]:
+        parsed = parsed.withColumn(f"_{name}", read(value[name]))
+        fits &= value[name].isNull() | F.col(f"_{name}").isNotNull()
+        value[name] = F.col(f"_{name}")
     typed = F.struct(*(v.alias(n) for n, v in value.items()))
     parsed = parsed.select(*carry, "msg_value", _once("_typed", F.when(fits, typed)))
     return parsed.select(*carry, "_typed.*", F.col("_typed").isNotNull().alias("decodes"),
