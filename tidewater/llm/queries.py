@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (decontaminate, language, licenses, mixing, quality, simhash, suffixes, token_counts, topk,
-                           warc)
+from tidewater.llm import (decontaminate, language, licenses, merkle, mixing, packing, quality, simhash, suffixes,
+                           token_counts, topk, warc)
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
@@ -77,3 +77,26 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks: str | None = No
     ranks = ranks or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.tiktoken"
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"),
                                      token_counts.read_ranks(spark, ranks), keep=["doc_id"])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into training sequences; ``tokenizers`` is a folder, by default ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer, keep=["doc_id"])
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digest of every document with its proof, and which ones a changed copy of the table fails.
+
+    The copy has one more character counted for every seventh id.
+    """
+    before, after = ["doc_id", "source", "lang"], ["text"]
+    changed = F.when(_remainder("doc_id", 7) == 0, merkle.digest_of(*before, F.col("n_chars").cast("bigint") + 1, *after))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", merkle.digest_of(*before, "n_chars", *after).alias("leaf"), changed.alias("changed"))
+    found = merkle.proofs(merkle.build(rows, "lang", ["doc_id"], "leaf", keep=["doc_id", "changed"]))
+    folded = merkle.fold(F.coalesce("row.changed", "leaf"), F.col("path"))
+    return found.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(F.concat_ws("", "path.beside"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
