@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (decontaminate, language, licenses, merkle, mixing, packing, quality, simhash, suffixes,
-                           token_counts, topk, warc)
+from tidewater.llm import (alignment, decontaminate, language, licenses, merkle, mixing, packing, quality, simhash,
+                           suffixes, token_counts, topk, warc)
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
@@ -86,6 +86,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                              os.path.join(folder, "piece_bpe_32k.model"), keep=["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+                          "groups_sha256")
+
+
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The digest of every document with its proof, and which ones a changed copy of the table fails.
 
