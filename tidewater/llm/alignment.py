@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tidewater.llm.arrays import free_name
 from tidewater.operators.joins import attach_summary, materialize
 
 #: Words whose alignment a task remembers before it starts afresh.
@@ -128,7 +129,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, text: str = "text", kee
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ADDED]
     files = Path(byte_level).read_text(), Path(pieces).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast(files)  # two vocabularies: bounded
-    source = docs.select(F.col(text).alias("text"), *keep)
+    source = docs.select(F.col(text).alias(free_name(docs.columns)), *keep)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]),
                         *(f"`{name}` {type_}" for name, type_ in ADDED.items())])
 

@@ -21,6 +21,11 @@ _UNBASE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def free_name(columns: list[str]) -> str:
+    """A name that none of ``columns`` has."""
+    return max(columns, key=len) + "_"
+
+
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, offsets, data)`` for runs of rows of up to ``size`` bytes; NULL reads as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.arrays import free_name
+
 WINDOW = 2048
 END = 1
 #: Tails that are packed together, and ids held for them.
@@ -186,7 +188,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] |
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ADDED]
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())  # a vocabulary: bounded
-    source = docs.select(F.col(text).alias("text"), *keep)
+    source = docs.select(F.col(text).alias(free_name(docs.columns)), *keep)
     types = {pa.int64(): "bigint", pa.binary(): "binary"}
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[1:]),
                         *(f"`{name}` {types[type_]}" for name, type_ in ADDED.items())])
