@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import materialize
+from tidewater.operators.joins import attach_summary, materialize
 from tidewater.session import remove_tree, work_dir
 
+#: Targets of one source that are paired in one row.
+SHARED_TILE = 500
+
 
 def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each ``(src, dst)`` pair once."""
@@ -61,6 +64,33 @@ def neighbors(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return incoming.unionByName(outgoing)
 
 
+def shared_sources(edges: DataFrame, tile: int = SHARED_TILE) -> DataFrame:
+    """``a, b, n_common, n_either``: vertices ``a < b`` that share sources, how many, and how many link to either.
+
+    ``edges`` are distinct. The targets of one source are cut into tiles of about ``tile``, and
+    each two tiles are paired in a row of their own, so a source with very many targets is spread over
+    many tasks. Pairs are counted before they are shuffled.
+    """
+    known = attach_summary(edges, edges.groupBy("dst").agg(F.count("*").alias("n")), ["dst"], weight_col="n",
+                           salt_cols=["src"]).withColumnRenamed("n", "sources")
+    tiles = F.ceil(F.col("n") / F.lit(tile)).cast("int")
+    known = attach_summary(known, edges.groupBy("src").agg(F.count("*").alias("n")).where("n > 1"), ["src"],
+                           weight_col="n", salt_cols=["dst"]).withColumn("_tiles", tiles)
+    known = known.withColumn("_own", F.pmod(F.xxhash64("dst"), F.col("_tiles")).cast("int"))
+    placed = known.select("src", "_own", F.struct(F.col("dst").alias("id"), "sources").alias("target"),
+                          F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other"))
+    first, last = F.least("_own", "_other").alias("first"), F.greatest("_own", "_other").alias("last")
+    side = lambda tile: F.collect_list(F.when(F.col("_own") == F.col(tile), F.col("target")))
+    tiled = placed.select("src", "_own", "target", first, last).groupBy("src", "first", "last").agg(
+        side("first").alias("left"), side("last").alias("right"))
+    pairs = tiled.select("first", "last", "right", F.explode("left").alias("a")).select(
+        "first", "last", "a", F.explode("right").alias("b")).where("first < last or a.id < b.id")
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    counted = ordered.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
+        F.count("*").alias("n_common"), F.max(F.col("a.sources") + F.col("b.sources")).alias("_all"))
+    return counted.select("a", "b", "n_common", (F.col("_all") - F.col("n_common")).alias("n_either"))
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
     d = edges.select("src", "dst")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import graph
+from tidewater.operators import graph, structure
+from tidewater.operators.components import components
 from tidewater.operators.joins import materialize
 from tidewater.session import work_dir
 from tidewater.sources import edges as edge_files
@@ -119,11 +120,56 @@ def top_cited(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return out.select("rank", "patent", "in_degree", (F.col("in_degree") / (F.col("_n") - 1)).alias("centrality"))
 
 
+def related_patents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every cited patent, the ``k`` patents whose citing patents are most alike, by shared ones over all."""
+    edges = materialize(graph.distinct_edges(citation_edges(spark, tables_dir)).where("src != dst"), "citations")
+    pairs = graph.shared_sources(edges).withColumn("similarity", F.col("n_common") / F.col("n_either"))
+    related = lambda patent, other: F.struct(F.col(patent).alias("patent"), F.col(other).alias("related"), "n_common", "similarity")
+    both = pairs.select(F.inline(F.array(related("a", "b"), related("b", "a"))))
+    best = Window.partitionBy("patent").orderBy(F.desc("similarity"), F.desc("n_common"), "related")
+    # Spark keeps k rows of each patent before it shuffles them.
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "patent", "rank", "related", "n_common", "similarity")
+
+
 def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of the web-link dump with its rank by incoming links, weighted by the linking pages' ranks."""
     return graph.page_rank(web_edges(spark, tables_dir))
 
 
+def _largest(edges: DataFrame, members: DataFrame, prefix: str) -> DataFrame:
+    """One row: vertices and edges of the largest component of ``members(vertex, component)``, by vertices, then edges."""
+    of = lambda end: members.select(F.col("vertex").alias(end), F.col("component").alias(f"_{end}"))
+    inside = edges.join(of("src"), "src").join(of("dst"), "dst").where("_src = _dst").select(F.col("_src").alias("component"))
+    size = members.select("component", F.lit(1).alias("v"), F.lit(0).alias("e")).unionByName(
+        inside.select("component", F.lit(0).alias("v"), F.lit(1).alias("e"))).groupBy("component").agg(
+        F.sum("v").alias("v"), F.sum("e").alias("e"))
+    best = size.agg(F.max(F.struct("v", "e")).alias("best"))
+    return best.select(*(F.coalesce(f"best.{c}", F.lit(0)).alias(f"{prefix}_{name}") for c, name in (("v", "vertices"), ("e", "edges"))))
+
+
+def graph_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the web-link graph, its largest weak and strong components, its triangles and how clustered it is."""
+    edges = materialize(graph.distinct_edges(web_edges(spark, tables_dir)), "edges")
+    pages = materialize(graph.vertices(edges), "pages")
+    links = materialize(edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                        .distinct(), "links")
+    weak = pages.join(components(links).withColumnRenamed("node", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component"))
+    strong = materialize(structure.strong_components(edges, largest_only=True), "strong")
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    closed = structure.triangles(links).agg(
+        F.coalesce(F.sum("triangles"), F.lit(0)).alias("_corners"), F.coalesce(F.sum(pairs), F.lit(0.0)).alias("_pairs"),
+        F.coalesce(F.sum(F.when(F.col("degree") > 1, F.col("triangles") / pairs)), F.lit(0.0)).alias("_shares"))
+    # One-row aggregates side by side.
+    all_ = pages.agg(F.count("*").alias("n_vertices")).crossJoin(edges.agg(F.count("*").alias("n_edges")))
+    all_ = all_.crossJoin(_largest(edges, weak, "wcc")).crossJoin(_largest(edges, strong, "scc")).crossJoin(closed)
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
+    return all_.select("n_vertices", "n_edges", "wcc_vertices", "wcc_edges", "scc_vertices", "scc_edges",
+                       (F.col("_corners") / 3).cast("bigint").alias("n_triangles"),
+                       share("_shares", "n_vertices").alias("avg_clustering"), share("_corners", "_pairs").alias("closed_share"))
+
+
 def hops_from_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop distance from the smallest source page to every page it reaches."""
     edges = web_edges(spark, tables_dir)
@@ -209,3 +255,14 @@ TOP_CITED_SQL = _CITES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, patent) AS INTEGER) AS rank, patent, in_degree,
        in_degree / ((SELECT count(*) FROM deg) - 1) AS centrality
 FROM deg ORDER BY in_degree DESC, patent LIMIT 10"""
+
+
+RELATED_PATENTS_SQL = """
+WITH d AS (SELECT DISTINCT citing, cited FROM citations WHERE citing <> cited),
+n AS (SELECT cited, count(*) AS n FROM d GROUP BY cited),
+p AS (SELECT x.cited AS patent, y.cited AS related, count(*) AS n_common
+      FROM d x JOIN d y ON x.citing = y.citing AND x.cited <> y.cited GROUP BY ALL),
+s AS (SELECT p.*, n_common / (a.n + b.n - n_common) AS similarity
+      FROM p JOIN n a ON a.cited = patent JOIN n b ON b.cited = related)
+SELECT patent, CAST(row_number() OVER (PARTITION BY patent ORDER BY similarity DESC, n_common DESC, related) AS INTEGER) AS rank,
+       related, n_common, similarity FROM s QUALIFY rank <= 5"""
