@@ -13,8 +13,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidewater.llm import (components, decontaminate, language, licenses, mixing, quality, simhash, suffixes,
+from tidewater.llm import (decontaminate, language, licenses, mixing, quality, simhash, suffixes,
                            token_counts, topk, warc)
+from tidewater.operators import components
 from tidewater.session import work_dir
 
 SYLLABLES = {"en": "the ing and tion er th wh ea ou st", "fr": "eau oux que tre é à en ment oi la",
