@@ -82,6 +82,20 @@ def test_store_without_rows_and_after_full_expiry(spark):
     assert PointStore(spark, store.path, ["station"], "time").read().count() == 1
 
 
+def test_expiry_of_months_that_another_process_wrote(spark, monkeypatch):
+    store = PointStore(spark, work_dir(spark, "test-store"), ["station"], "time")
+    store.upsert(points(spark, (1, 5), (2, 6), (6, 7)))
+    monkeypatch.setattr("tidewater.sources.store._WRITTEN_THIS_RUN", set())  # as in a new process
+    store = PointStore(spark, store.path, ["station"], "time")
+    cutoff = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    report = store.expire(cutoff)
+    assert (report.expired_rows, len(report.removed_periods)) == (2, 2)
+    assert [r.time.month for r in store.read().collect()] == [6]
+    assert store.expire(cutoff).expired_rows == 0
+    store.upsert(points(spark, (2, 20)))  # the dropped month starts afresh
+    assert sorted((r.time.month, r.time.day) for r in store.read().collect()) == [(2, 20), (6, 7)]
+
+
 def test_load_that_rejects_every_file_stores_an_empty_table(spark, tmp_path, data_root):
     lines = read_table(spark, f"{data_root}/sf0.001", "climate_csv").where(~F.col("line").startswith("time,"))
     lines.write.parquet(f"file://{tmp_path}/climate_csv.parquet")

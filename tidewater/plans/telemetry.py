@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timebuckets import bucket_start
@@ -104,17 +104,19 @@ def csv_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals(good.withColumn("read_date", traffic.read_instant()), need_sensor=False)
 
 
-def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sensor, the messages the windowed stream drops as late under daily deliveries.
+def late_data(raw: DataFrame, delivery: Column) -> DataFrame:
+    """Per sensor, the messages of ``raw`` that the windowed stream drops as late if they come in these deliveries.
 
-    Deliveries are the UTC days of ``publish_time``; the watermark in force for
-    a day is the largest event time of the earlier days minus 10 seconds.
+    The watermark in force for a delivery is the largest event time of the earlier ones minus 10 seconds.
     """
     from tidewater.streaming.window_totals import late_by_sensor
-    raw = topic(spark, tables_dir)
     good = traffic.decoded(traffic.decode(raw, carry=["publish_time"]))
-    days = good.withColumn("_delivery", F.floor(F.unix_seconds("publish_time") / F.lit(86400)))
-    return late_by_sensor(days, "_delivery")
+    return late_by_sensor(good.withColumn("_delivery", delivery), "_delivery")
+
+
+def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the messages the windowed stream drops as late under daily (UTC) deliveries."""
+    return late_data(topic(spark, tables_dir), F.floor(F.unix_seconds("publish_time") / F.lit(86400)))
 
 
 def replay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import join_summary, materialize
 
-#: Columns of a file that are looked at, used or not.
-MOST_COLUMNS = 64
+
+def _most_columns(spark: SparkSession, path: str) -> int:
+    """An upper bound on the cells in any file's header, which stands on the first line."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"),
+        F.regexp_count("value", F.lit(",")).alias("commas"))
+    first = lines.groupBy("_file").agg(F.min_by("commas", "_id").alias("commas"))
+    return (first.agg(F.max("commas")).first()[0] or 0) + 1
 
 
 def read_by_header(spark: SparkSession, path: str, columns: dict[str, str], folder: str) -> tuple[DataFrame, DataFrame]:
@@ -20,7 +26,7 @@ def read_by_header(spark: SparkSession, path: str, columns: dict[str, str], fold
     ``row_no``, which grows along each file. Cells keep their text, quoted line breaks
     included; empty cells are NULL.
     """
-    cells = [f"_c{i}" for i in range(MOST_COLUMNS)]
+    cells = [f"_c{i}" for i in range(_most_columns(spark, path))]
     raw = (spark.read.schema(", ".join(f"{c} string" for c in [*cells, folder]))
            .options(multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
            .select(F.col("_metadata.file_path").alias("_file"), folder, F.array(*cells).alias("_cells"),
