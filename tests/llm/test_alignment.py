@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidewater.llm import alignment
+from tidewater.llm.byte_level import byte_values
 
 BYTE_LEVEL, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 TEXTS = [None, "", " ", "one", "Hello there,  general\n\n\tKenobi ", "<|endoftext|> <s>x</s> <0x41>", "日本語 𝒳é ok é",
@@ -24,7 +25,7 @@ def joined_ends(tokens):
 def test_alignment_of_odd_texts(spark):
     a, b = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
     a.encode_special_tokens = True
-    values = alignment._byte_values()
+    values = byte_values()
     assert sorted(values.values()) == list(range(256))
     piece = lambda p: bytes([int(p[3:5], 16)]) if p.startswith("<0x") and len(p) == 6 else p.replace("▁", " ").encode()
     want, count = [], Counter()

@@ -27,6 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidewater.llm.arrays import free_name
+from tidewater.llm.byte_level import byte_values
 from tidewater.operators.joins import attach_summary, materialize
 
 #: Words whose alignment a task remembers before it starts afresh.
@@ -37,16 +38,6 @@ ADDED = {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "groups": "stri
          "links": "array<struct<a:int,b:int,n:bigint>>"}
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary entry stands for.
-
-    Printable characters stand for themselves, all other bytes in order for characters from 256 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Word(NamedTuple):
     """An aligned word: how many tokens it has, its groups as text, and its links as ``a << 32 | b``."""
 
@@ -72,7 +63,7 @@ class Aligner(dict):
         self._a = Tokenizer.from_str(byte_level)
         self._a.encode_special_tokens = True  # their strings in a text are ordinary text
         self._b = SentencePieceProcessor(model_proto=pieces)
-        values = _byte_values()
+        values = byte_values()
         self._a_bytes = {i: bytes(map(values.get, entry)) for entry, i in self._a.get_vocab(with_added_tokens=False).items()
                          if values.keys() >= set(entry)}
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_SPACE, " ").encode()

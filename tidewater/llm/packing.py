@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm.arrays import free_name
+from tidewater.llm.byte_level import byte_values
 
 WINDOW = 2048
 END = 1
@@ -44,6 +45,8 @@ ADDED = {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tok
 
 #: A word that ends in a letter or number, and ASCII punctuation after it that always starts a new token.
 _PUNCTUATED = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+#: Lower-case Latin letters: the tokenizer neither changes nor splits such a word before it looks for tokens.
+_PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
 
 class WordIds(dict):
@@ -58,6 +61,8 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._tokens = self._tokenizer.model.tokenize
+        self._characters = {byte: character for character, byte in byte_values().items()}
 
     def of(self, text: bytes) -> bytes:
         words = text.lower().split()
@@ -72,7 +77,12 @@ class WordIds(dict):
         for word in words:
             split = _PUNCTUATED.fullmatch(word.decode())
             parts[word] = [p.encode() for p in split.groups()] if split else [word]
-        new = list({p for found in parts.values() for p in found if p not in self})
+        new = {p for found in parts.values() for p in found if p not in self}
+        plain = [p for p in new if _PLAIN.fullmatch(p.decode())]
+        for part in plain:
+            found = self._tokens(part.decode("latin-1").translate(self._characters))
+            self[part] = b"".join([t.id.to_bytes(4, "little") for t in found])
+        new = list(new.difference(plain))
         for part, found in zip(new, self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
             self[part] = np.array(found.ids, "<u4").tobytes()
         for word, found in parts.items():
