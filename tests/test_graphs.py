@@ -18,6 +18,7 @@ CASES = [
     (G.edge_import, G.EDGE_IMPORT_SQL),
     (G.neighbors, G.NEIGHBORS_SQL),
     (G.top_cited, G.TOP_CITED_SQL),
+    (G.patent_disruption, G.PATENT_DISRUPTION_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

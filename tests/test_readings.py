@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 from tidewater.plans import readings as R
 
 CASES = [
+    (R.stale_rollup_days, R.STALE_ROLLUP_DAYS_SQL),
     (R.last_write_wins, R.LAST_WRITE_WINS_SQL),
     (R.series_stats, R.SERIES_STATS_SQL),
     (R.latest_reading, R.LATEST_READING_SQL),
@@ -37,7 +38,7 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("fn,sql", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
 def test_odd_rows(spark, data_root, fn, sql):
     odd = data_root + "/odd"
     assert_same(fn(spark, odd), odd, sql)

@@ -17,6 +17,7 @@ CASES = [
     (T.window_totals, T.WINDOW_TOTALS_SQL),
     (T.heavy_vehicle_share, T.HEAVY_VEHICLE_SHARE_SQL),
     (T.peak_hours, T.PEAK_HOURS_SQL),
+    (T.congestion_episodes, T.CONGESTION_EPISODES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -8,7 +8,7 @@ order starts with the vertices that have most links, which usually lie in the la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewater.operators.graph import distinct_edges, vertices
@@ -77,19 +77,30 @@ def strong_components(edges: DataFrame, largest_only: bool = False) -> DataFrame
     return everyone.join(found, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("vertex"))
+    return ends.groupBy("vertex").agg(F.count("*").alias("degree"))
+
+
+def _upwards(links: DataFrame, ways: tuple[str, str] | None = None, degree: DataFrame | None = None) -> DataFrame:
+    """``links(a, b)`` as ``src, dst`` with the end that has more links last; the columns ``ways`` swap with the ends."""
+    degree = materialize(_degrees(links), "degrees") if degree is None else degree
+    of = lambda end: degree.select(F.col("vertex").alias(end), F.struct("degree", "vertex").alias(f"_{end}"))
+    known = links.join(of("a"), "a").join(of("b"), "b")
+    up = F.col("_a") < F.col("_b")
+    turned = lambda one, other: F.when(up, F.col(one)).otherwise(F.col(other))
+    pairs = [("a", "b", "src"), ("b", "a", "dst")] + ([(*ways, ways[0]), (*ways[::-1], ways[1])] if ways else [])
+    return known.select(*(turned(one, other).alias(name) for one, other, name in pairs))
+
+
 def triangles(links: DataFrame) -> DataFrame:
     """``vertex, degree, triangles`` for ``links(a, b)``, which hold each linked pair once and no self links.
 
     Links point to the end with more links. So no vertex has more than the root of twice
     all links going out, and each triangle is seen once: from its first link, as a common target of both ends.
     """
-    ends = links.select(F.explode(F.array("a", "b")).alias("vertex"))
-    degree = materialize(ends.groupBy("vertex").agg(F.count("*").alias("degree")), "degrees")
-    of = lambda end: degree.select(F.col("vertex").alias(end), F.struct("degree", "vertex").alias(f"_{end}"))
-    known = links.join(of("a"), "a").join(of("b"), "b")
-    up = F.col("_a") < F.col("_b")
-    directed = materialize(known.select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("src"),
-                                        F.when(up, F.col("b")).otherwise(F.col("a")).alias("dst")), "directed")
+    degree = materialize(_degrees(links), "degrees")
+    directed = materialize(_upwards(links, degree=degree), "directed")
     targets = directed.groupBy("src").agg(F.collect_list("dst").alias("targets"))
     both = directed.join(targets, "src").join(targets.select(F.col("src").alias("dst"), F.col("targets").alias("_theirs")), "dst")
     shared = both.select("src", "dst", F.array_intersect("targets", "_theirs").alias("_shared")).where(F.size("_shared") > 0)
@@ -99,3 +110,31 @@ def triangles(links: DataFrame) -> DataFrame:
         F.transform("_shared", lambda vertex: corner(vertex, F.lit(1))))))
     counted = corners.groupBy("vertex").agg(F.sum("n").alias("triangles"))
     return degree.join(counted, "vertex", "left").select("vertex", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def bypassed(edges: DataFrame) -> DataFrame:
+    """The edges ``src, dst`` whose source also links to a target of ``dst``.
+
+    ``edges(src, dst)`` are distinct and no self links. Each triangle of linked vertices is looked at
+    once, from the link between the two that have fewest links. So a vertex that very many
+    link to brings no list of them together.
+    """
+    forward = F.col("src") < F.col("dst")
+    links = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.bool_or(forward).alias("_ab"), F.bool_or(~forward).alias("_ba"))
+    directed = materialize(_upwards(links, ("_ab", "_ba")), "directed")  # _ab: the link leads from src to dst
+    lists = directed.groupBy("src").agg(F.collect_list(F.when(F.col("_ab"), F.col("dst"))).alias("_to"),
+                                        F.collect_list(F.when(F.col("_ba"), F.col("dst"))).alias("_from"))
+    theirs = lists.select(F.col("src").alias("dst"), F.col("_to").alias("_their_to"), F.col("_from").alias("_their_from"))
+    met = directed.join(lists, "src").join(theirs, "dst")
+    edge = lambda src, dst: F.struct(src.alias("src"), dst.alias("dst"))
+    src, dst = F.col("src"), F.col("dst")
+
+    def third(link: str, ours: str, their: str, found) -> Column:
+        return F.when(F.col(link), F.transform(F.array_intersect(ours, their), found))
+
+    direct = F.arrays_overlap("_to", "_their_to")  # both ends link to a third vertex
+    cases = [F.when(F.col("_ab") & direct, F.array(edge(src, dst))), F.when(F.col("_ba") & direct, F.array(edge(dst, src))),
+             third("_ab", "_to", "_their_from", lambda v: edge(src, v)), third("_ba", "_from", "_their_to", lambda v: edge(dst, v)),
+             third("_ab", "_from", "_their_from", lambda v: edge(v, src)), third("_ba", "_from", "_their_from", lambda v: edge(v, dst))]
+    return met.select(F.inline(F.flatten(F.array_compact(F.array(*cases))))).distinct()

@@ -132,6 +132,18 @@ def related_patents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
         "patent", "rank", "related", "n_common", "similarity")
 
 
+def patent_disruption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether patents displaced the work they build on (1) or reinforced it (-1), by what their citers also cite."""
+    edges = materialize(graph.distinct_edges(citation_edges(spark, tables_dir)).where("src != dst"), "citations")
+    end = lambda vertex, citers, references: F.struct(
+        F.col(vertex).alias("patent"), F.lit(citers).alias("citers"), F.lit(references).alias("references"))
+    known = edges.select(F.inline(F.array(end("dst", 1, 0), end("src", 0, 1)))).groupBy("patent").agg(
+        F.sum("citers").alias("n_citers"), F.sum("references").alias("_references")).where("n_citers > 0 and _references > 0")
+    shared = structure.bypassed(edges).groupBy(F.col("dst").alias("patent")).agg(F.count("*").alias("n_shared"))
+    both = known.join(shared, "patent", "left").select("patent", "n_citers", F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
+    return both.withColumn("disruption", (F.col("n_citers") - 2 * F.col("n_shared")) / F.col("n_citers"))
+
+
 def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of the web-link dump with its rank by incoming links, weighted by the linking pages' ranks."""
     return graph.page_rank(web_edges(spark, tables_dir))
@@ -266,3 +278,11 @@ s AS (SELECT p.*, n_common / (a.n + b.n - n_common) AS similarity
       FROM p JOIN n a ON a.cited = patent JOIN n b ON b.cited = related)
 SELECT patent, CAST(row_number() OVER (PARTITION BY patent ORDER BY similarity DESC, n_common DESC, related) AS INTEGER) AS rank,
        related, n_common, similarity FROM s QUALIFY rank <= 5"""
+
+PATENT_DISRUPTION_SQL = """
+WITH d AS (SELECT DISTINCT citing, cited FROM citations WHERE citing <> cited),
+n AS (SELECT cited AS patent, count(*) AS n_citers FROM d WHERE cited IN (SELECT citing FROM d) GROUP BY cited),
+s AS (SELECT c.cited AS patent, count(DISTINCT c.citing) AS n_shared
+      FROM d c JOIN d r ON c.cited = r.citing JOIN d b ON b.citing = c.citing AND b.cited = r.cited GROUP BY c.cited)
+SELECT patent, n_citers, coalesce(n_shared, 0) AS n_shared,
+       (n_citers - 2 * coalesce(n_shared, 0)) / n_citers AS disruption FROM n LEFT JOIN s USING (patent)"""

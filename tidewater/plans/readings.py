@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timebuckets import bucket_start
-from tidewater.operators import anomalies, quality, windows
+from tidewater.operators import anomalies, forecasts, quality, windows
+from tidewater.operators.joins import materialize
 from tidewater.operators.points import (
     SERIES_KEYS,
     select_series,
@@ -23,6 +24,7 @@ from tidewater.operators.points import (
     time_range,
     trailing_range,
 )
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
 CLIMATE = "climate"
@@ -193,6 +195,38 @@ def daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("obs_time", F.struct("value", -t)).alias("max_time"))
 
 
+def stale_rollup_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose daily climate means, rolled up at the day's end, are outdated by later writes.
+
+    Both states of a point, as the rollup saw it and as it is now, come out of
+    one aggregation of the write log with fixed-width buffers.
+    """
+    log = readings(spark, tables_dir).where(select_series(CLIMATE))
+    day = F.floor(F.unix_seconds("obs_time") / F.lit(windows.DAY))
+    seen = F.when(F.unix_micros("written_at") <= (day + 1) * windows.DAY * 1_000_000, F.col("point_seq"))
+    pts = log.groupBy("station", "precip_type", "field", "obs_time").agg(
+        F.max("point_seq").alias("now_seq"), F.max_by("value", "point_seq").alias("now"),
+        F.max_by("written_at", "point_seq").alias("written_at"),
+        F.max(seen).alias("then_seq"), F.max_by("value", seen).alias("then"))
+    late, changed = F.col("then_seq").isNull(), F.coalesce(F.col("then_seq") != F.col("now_seq"), F.lit(False))
+    days = pts.groupBy("station", "field", F.date_from_unix_date(day.cast("int")).alias("day")).agg(
+        F.avg("then").alias("rolled_up"), F.avg("now").alias("current"),
+        F.count_if(late).cast("bigint").alias("n_late"), F.count_if(changed).cast("bigint").alias("n_changed"),
+        F.max(F.when(late | changed, F.col("written_at"))).alias("last_change"))
+    return days.where("n_late + n_changed > 0")
+
+
+def temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's last week of hourly temperatures, forecast from what came before, beside the measured ones.
+
+    The errors of the forecast and of repeating the week before are written to a table of their own.
+    """
+    root = work_dir(spark, "forecast")
+    week = materialize(forecasts.last_week(materialize(hourly_mean(spark, tables_dir), "hourly")), "forecast")
+    forecasts.errors(week).write.parquet(f"{root}/errors")
+    return week.select("station", "window_start", "forecast", "actual")
+
+
 def coverage(spark: SparkSession, tables_dir: str, now="2025-12-31T12:00:00", keep=THIRTY_DAYS) -> DataFrame:
     """Span, freshness and retention survival of every series."""
     return quality.coverage(points(spark, tables_dir), SERIES_KEYS, now, keep)
@@ -381,3 +415,16 @@ SELECT * FROM (
          CAST(epoch(obs_time) - epoch(lag(obs_time) OVER w) AS BIGINT) AS gap_seconds
   FROM (SELECT DISTINCT station, obs_time FROM readings) WINDOW w AS (PARTITION BY station ORDER BY obs_time))
 WHERE gap_seconds > 3600"""
+
+STALE_ROLLUP_DAYS_SQL = """
+WITH r AS (SELECT *, CAST(obs_time AT TIME ZONE 'UTC' AS DATE) AS day,
+                  written_at <= to_timestamp((floor(epoch(obs_time) / 86400) + 1) * 86400) AS seen
+           FROM readings WHERE measurement = 'climate'),
+p AS (SELECT station, field, day, obs_time, max(point_seq) AS seq, max(point_seq) FILTER (WHERE seen) AS seen_seq,
+             arg_max(value, point_seq) AS value, arg_max(value, point_seq) FILTER (WHERE seen) AS seen_value,
+             arg_max(written_at, point_seq) AS written_at
+      FROM r GROUP BY station, precip_type, field, day, obs_time)
+SELECT station, field, day, avg(seen_value) AS rolled_up, avg(value) AS current,
+       count(*) FILTER (WHERE seen_seq IS NULL) AS n_late, count(*) FILTER (WHERE seen_seq <> seq) AS n_changed,
+       max(written_at) FILTER (WHERE seen_seq IS NULL OR seen_seq <> seq) AS last_change
+FROM p GROUP BY station, field, day HAVING n_late + n_changed > 0"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timebuckets import bucket_start
@@ -184,6 +184,35 @@ def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
                        .alias("peak_factor"))
 
 
+def congestion_episodes(spark: SparkSession, tables_dir: str, free_share: float = 0.85,
+                        slow_share: float = 0.6) -> DataFrame:
+    """Stretches of 15-minute windows in which a sensor's traffic moved far below its free-flow speed.
+
+    A window's speed is the mean over its vehicles. The free-flow speed is the
+    smallest one that ``free_share`` of the sensor's windows don't exceed, and
+    traffic below ``slow_share`` of it is congested. A window without measured
+    speeds ends an episode. Rows shrink to one for each sensor and window
+    before any sensor's windows meet in a task.
+    """
+    good, _ = traffic.payloads(counts(spark, tables_dir))
+    measured = good.withColumn("t", traffic.read_instant()).where("t is not null and volume > 0 and speed_average > 0")
+    slot = F.floor(F.unix_seconds("t") / F.lit(WINDOW_SECONDS)).alias("_slot")
+    flow = measured.groupBy("atd_device_id", slot).agg(
+        (F.sum(F.col("speed_average") * F.col("volume")) / F.sum("volume")).alias("speed"),
+        F.sum("volume").cast("bigint").alias("volume"))
+    sensor = Window.partitionBy("atd_device_id")
+    up_to = F.count("*").over(sensor.orderBy("speed").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = flow.withColumn("_enough", up_to >= free_share * F.count("*").over(sensor))
+    slow = ranked.withColumn("free_speed", F.min(F.when(F.col("_enough"), F.col("speed"))).over(sensor)).where(
+        F.col("speed") < slow_share * F.col("free_speed"))
+    episode = (F.col("_slot") - F.row_number().over(sensor.orderBy("_slot"))).alias("_episode")  # the same in adjacent windows
+    edge = lambda slot: F.timestamp_seconds(slot * WINDOW_SECONDS)
+    return slow.select("*", episode).groupBy("atd_device_id", "_episode").agg(
+        edge(F.min("_slot")).alias("start_time"), edge(F.max("_slot") + 1).alias("end_time"),
+        F.max("free_speed").alias("free_speed"), F.min("speed").alias("lowest_speed"),
+        F.sum("volume").alias("volume")).drop("_episode")
+
+
 def key_spread(spark: SparkSession, tables_dir: str, n: int = TOPIC_PARTITIONS) -> DataFrame:
     """How message keys spread over ``n`` hashed partitions, empty partitions included."""
     return quality.key_spread(spark, topic(spark, tables_dir), "msg_key", "msg_partition", n)
@@ -322,3 +351,17 @@ SELECT atd_device_id, day, day_volume,
        to_timestamp(epoch(day) + i * 900) AS peak_start,
        CAST(volume AS BIGINT) AS peak_volume, CASE WHEN largest > 0 THEN volume / (4 * largest) END AS peak_factor
 FROM h WHERE i <= 92 QUALIFY row_number() OVER (PARTITION BY atd_device_id, day ORDER BY volume DESC, i) = 1"""
+
+CONGESTION_EPISODES_SQL = _PAYLOAD_SQL + """, t AS (
+  SELECT *, floor(epoch(CAST(try_strptime(read_date, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP) AT TIME ZONE 'UTC') / 900) AS k
+  FROM pay WHERE volume > 0 AND speed_average > 0),
+w AS (SELECT atd_device_id, k, sum(speed_average * volume) / sum(volume) AS speed, sum(volume) AS volume
+      FROM t WHERE k IS NOT NULL GROUP BY atd_device_id, k),
+c AS (SELECT *, count(*) OVER (PARTITION BY atd_device_id ORDER BY speed) AS n_up_to,
+             count(*) OVER (PARTITION BY atd_device_id) AS n FROM w),
+f AS (SELECT atd_device_id, min(speed) AS free_speed FROM c WHERE 100 * n_up_to >= 85 * n GROUP BY atd_device_id),
+s AS (SELECT w.*, free_speed, k - row_number() OVER (PARTITION BY w.atd_device_id ORDER BY k) AS episode
+      FROM w JOIN f ON w.atd_device_id IS NOT DISTINCT FROM f.atd_device_id WHERE speed < 0.6 * free_speed)
+SELECT atd_device_id, to_timestamp(min(k) * 900) AS start_time, to_timestamp((max(k) + 1) * 900) AS end_time,
+       max(free_speed) AS free_speed, min(speed) AS lowest_speed, CAST(sum(volume) AS BIGINT) AS volume
+FROM s GROUP BY atd_device_id, episode"""
