@@ -344,11 +344,11 @@ def test_benchmark_passages(spark, odd_texts):
         f"{words(rng, 20)} {' '.join(items[1].split()[:7])} {words(rng, 20)}", "too short"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     n = len(odd_texts)
-    found = {(r.doc_id - n, r.item_id): r for r in decontaminate.benchmark_overlaps(docs_of(spark, texts), bench).collect()}
+    found = {(r.doc_id - n, r.item_id): r for r in decontaminate.benchmark_overlaps(docs_of(spark, texts), bench, shortest=5).collect()}
     assert set(found) == {(0, 0), (1, 0), (2, 2), (3, 1), (4, 3)}
     assert (found[0, 0].doc_word, found[0, 0].n_equal, found[0, 0].share) == (30, 40, 1.0)
     assert (found[1, 0].n_words, found[1, 0].n_equal) == (40, 37)
-    clean = decontaminate.drop_contaminated(docs_of(spark, texts), bench)
+    clean = decontaminate.drop_contaminated(docs_of(spark, texts), bench, shortest=5)
     assert {r.doc_id - n for r in clean.collect()} == {*range(-n, 0), 5, 6}
     assert decontaminate.benchmark_overlaps(docs_of(spark, texts), bench.limit(0)).count() == 0
 

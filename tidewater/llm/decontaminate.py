@@ -32,8 +32,6 @@ SPAN = len(MASKS[0])
 MIN_WORDS = 12
 #: Share of equal words in the measured stretch.
 MIN_IDENTITY = Fraction(8, 10)
-#: Passages with fewer words are everyday phrases and take no part.
-SHORTEST = 5
 #: Benchmark words that are held by a task at once; more are searched block by block.
 WORDS_PER_BLOCK = 1_000_000
 
@@ -81,12 +79,13 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 class _Passages:
     """Benchmark passages by their seeds."""
 
-    def __init__(self, ids: list[int | None], texts: list[str | None], masks: tuple[str, ...]):
+    def __init__(self, ids: list[int | None], texts: list[str | None], masks: tuple[str, ...],
+                 shortest: int = 1):
         self.ids, self.words = [], []
         for item, text in zip(ids, texts):
             data = np.frombuffer((text or "").encode(), np.uint8)
             words, _ = _words(data, np.array([0, len(data)]))
-            if len(words) >= SHORTEST:
+            if len(words) >= max(1, shortest):
                 self.ids.append(item)
                 self.words.append(words)
         self.tables = []
@@ -144,14 +143,15 @@ class _Passages:
         return low + int(places[0]), int(places[-1] - places[0]) + 1, len(places)
 
 
-def _blocks_of(benchmark: DataFrame, item_id: str, text: str, masks: tuple[str, ...]) -> Iterator[_Passages]:
+def _blocks_of(benchmark: DataFrame, item_id: str, text: str, masks: tuple[str, ...],
+               shortest: int) -> Iterator[_Passages]:
     """The benchmark in blocks of a bounded number of words."""
     items = benchmark.select(F.col(item_id).alias("id"), F.col(text).alias("text"))
     n_words = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, ceil(n_words / 6 / WORDS_PER_BLOCK))
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        yield _Passages([r.id for r in rows], [r.text for r in rows], masks)
+        yield _Passages([r.id for r in rows], [r.text for r in rows], masks, shortest)
 
 
 def _found(passages: _Passages, column: pa.Array) -> Iterator[tuple]:
@@ -170,12 +170,14 @@ def _found(passages: _Passages, column: pa.Array) -> Iterator[tuple]:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
-                       item_id: str = "item_id", item_text: str = "text", masks: tuple[str, ...] = MASKS) -> DataFrame:
+                       item_id: str = "item_id", item_text: str = "text", masks: tuple[str, ...] = MASKS,
+                       shortest: int = 1) -> DataFrame:
     """One row for each text and benchmark passage it holds, with the best place.
 
     ``doc_id, item_id, doc_word, item_word`` (the first words of the overlap,
     from 0), ``n_words``, ``n_equal`` and ``share``, the equal words' share of the passage. Case and
-    punctuation don't count. NULL and empty texts hold nothing; repeated rows
+    punctuation don't count. Passages of fewer than ``SPAN`` words must occur word for word, and those of
+    fewer than ``shortest`` take no part. NULL and empty texts hold nothing; repeated rows
     are reported each.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -201,14 +203,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
         return texts.mapInArrow(run, schema)
 
-    return reduce(DataFrame.union, map(search, _blocks_of(benchmark, item_id, item_text, masks)))
+    return reduce(DataFrame.union, map(search, _blocks_of(benchmark, item_id, item_text, masks, shortest)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", *, item_id: str = "item_id",
-                      item_text: str = "text", masks: tuple[str, ...] = MASKS) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark passage."""
+                      item_text: str = "text", masks: tuple[str, ...] = MASKS, shortest: int = 1) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark passage of at least ``shortest`` words."""
     place = docs.columns.index(text)
-    for passages in _blocks_of(benchmark, item_id, item_text, masks):
+    for passages in _blocks_of(benchmark, item_id, item_text, masks, shortest):
         shared = docs.sparkSession.sparkContext.broadcast(passages)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 10_000
 #: Relative weights of the sources in code-point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
+ADDED = ["source_size", "target", "taken"]
 
 
 def word_count(text: str) -> Column:
@@ -50,17 +51,24 @@ def mix_sources(rows: DataFrame, source: str, size: str, identity: list[str], *,
     on a budget's edge gives only the words that are left, so every source
     gives its target to the word. ``identity`` names the columns that tell rows
     apart; rows alike in them are interchangeable. The outcome depends on the
-    rows and ``seed`` alone. Input columns named like the added ones are replaced.
+    rows and ``seed`` alone. Input columns named like the added ones are replaced, all others stay.
     """
+    rows = rows.drop(*ADDED)
+    names = {name: f"c{i}" for i, name in enumerate(rows.columns)}  # so none meets a column of the work
+    mixed = _mix(rows.toDF(*names.values()), names[source], names[size], [names[c] for c in identity], list(weights),
+                 max_repeats, seed, rows_per_range)
+    return mixed.select(*(F.col(plain).alias(name) for name, plain in names.items()), *ADDED)
+
+
+def _mix(rows: DataFrame, source: str, size: str, identity: list[str], weights: list[float], max_repeats: float,
+         seed: int, rows_per_range: int) -> DataFrame:
     spark = rows.sparkSession
     totals = rows.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r.source is None, (r.source or "").encode()))  # UTF-8 order is code-point order
-    weights = list(weights)
     targets = share_out([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], max_repeats)
     plan = spark.createDataFrame(
         [(r.source, r["size"], t, -(-r.n // rows_per_range)) for r, t in zip(totals, targets, strict=True)],
         "_source string, source_size bigint, target double, _ranges bigint")  # one row for each source
-    rows = rows.drop("source_size", "target", "taken")
     keyed = (rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
              .withColumn("_key", F.xxhash64(*identity, F.lit(seed)))
              .withColumn("_range", F.floor((F.col("_key") / F.lit(2.0 ** 64) + 0.5) * F.col("_ranges"))))
@@ -76,5 +84,4 @@ def mix_sources(rows: DataFrame, source: str, size: str, identity: list[str], *,
     repeats = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - repeats * F.col("source_size") - F.col("_before") - F.col("_inside")
     taken = F.col(size) * repeats + F.greatest(F.lit(0), F.least(F.col(size), rest))
-    return keyed.withColumn("taken", taken.cast("bigint")).drop(
-        "_source", "_ranges", "_key", "_range", "_s", "_r", "_before", "_inside")
+    return keyed.withColumn("taken", taken.cast("bigint"))

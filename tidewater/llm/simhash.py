@@ -176,10 +176,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep one row of every near-duplicate group: that of the smallest id (NULL last)."""
-    prints = materialize(with_fingerprints(docs, text, shingle_words, name="_print")
+    """Keep one row of every near-duplicate group: that of the smallest id (NULL last). Its columns stay as they are."""
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}  # so none meets a column of the work
+    doc_id = names[doc_id]
+    prints = materialize(with_fingerprints(docs.toDF(*names.values()), names[text], shingle_words, name="_print")
                          .withColumn("_row", F.monotonically_increasing_id()))  # written, so it stays as it is
     first = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row").alias("row"))
     groups = _groups(prints.select(F.col("_print").alias("fingerprint"), first.alias("first")), max_bits)
     kept = groups.select(F.col("best.row").alias("_row")).distinct()
-    return prints.join(kept, "_row").select(*docs.columns)
+    return prints.join(kept, "_row").select(*(F.col(plain).alias(name) for name, plain in names.items()))

@@ -307,14 +307,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", *, width: int = WIDTH, a
                    large_group: int = LARGE_GROUP) -> DataFrame:
     """``docs`` with what ``repeat_report`` keeps as their text; NULL texts become empty.
 
-    A character that is cut in two goes as a whole.
+    A character that is cut in two goes as a whole. All other columns stay as they are.
     """
-    names = docs.columns
-    place = names.index(text)
+    place = docs.columns.index(text)
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # so none meets a column of the work
+    names = plain.columns
 
     def finish(batch: pa.RecordBatch, cuts: list[tuple]) -> pa.RecordBatch:
         columns = batch.columns[:-2]
         columns[place] = pa.array([k.decode("utf-8", "ignore") for k, _, _ in cuts], pa.string())
         return pa.RecordBatch.from_arrays(columns, names)
 
-    return _rewrite(_with_spans(docs, text, width, anchor, large_group), docs.schema, finish)
+    return _rewrite(_with_spans(plain, names[place], width, anchor, large_group), plain.schema, finish).toDF(*docs.columns)
