@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept, written as Parquet
 and read again, and the folder of the other tables. The last one adds how many
 words of each document the training mix takes.
+
+Documents without text count as empty ones: they are scored like others, and all
+of them together are one near-duplicate group. The mix leaves out what has no words.
+Repeated rows are near-duplicates too, so one of them stays.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from tidewater.llm import decontaminate, mixing, quality, simhash, suffixes
 from tidewater.operators.joins import materialize
 from tidewater.sources.tables import read_table
 
+#: Benchmark items with fewer words are everyday phrases, which documents may hold.
+SHORTEST_ITEM = 5
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -33,7 +40,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"), shortest=SHORTEST_ITEM)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
