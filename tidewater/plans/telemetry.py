@@ -322,6 +322,13 @@ WHERE atd_device_id IS NOT NULL AND (wm IS NULL OR wend > wm)
   AND wend <= (SELECT max(read_date) FROM d) - INTERVAL 10 SECOND
 GROUP BY ALL"""
 
+#: What the outage stream has found once all messages have arrived.
+STREAM_SENSOR_OUTAGES_SQL = _DECODED_SQL + """,
+t AS (SELECT DISTINCT atd_device_id, read_date FROM dec WHERE atd_device_id IS NOT NULL AND read_date IS NOT NULL),
+n AS (SELECT *, lead(read_date) OVER (PARTITION BY atd_device_id ORDER BY read_date) AS back_at FROM t)
+SELECT atd_device_id, read_date AS silent_since, back_at FROM n
+WHERE coalesce(back_at, (SELECT max(read_date) FROM t)) - read_date > INTERVAL 24 HOUR"""
+
 TELEMETRY_REPLAY_TOTALS_SQL = f"""
 SELECT * FROM ({CSV_WINDOW_TOTALS_SQL})
 WHERE window_end <= (SELECT max(CAST(try_strptime(read_date, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP)
