@@ -8,6 +8,7 @@ import pytest
 from tests.oracle import assert_same, duckdb_frame
 from tidewater.operators import graph
 from tidewater.plans import graphs as G
+from tidewater.session import work_dir
 
 CASES = [
     (G.edge_scan, G.EDGE_SCAN_SQL),
@@ -128,3 +129,13 @@ def test_page_rank_of_traps_and_of_nothing(spark):
     assert got[4] == pytest.approx(jump, rel=1e-3)
     assert got[1] == pytest.approx((jump + 0.85 * got[4] / 3) / 0.15, rel=1e-3)
     assert graph.page_rank(edges.where("false")).count() == 0
+
+
+def test_page_rank_leaves_settled_pages_alone(spark, monkeypatch):
+    # Two pages link to each other; the others link to one of them and receive nothing.
+    edges = spark.createDataFrame([(1, 2), (2, 1)] + [(v, 1) for v in range(10, 110)], "src bigint, dst bigint")
+    folders = []
+    monkeypatch.setattr(graph, "work_dir", lambda spark, name: folders.append(work_dir(spark, name)) or folders[-1])
+    assert graph.page_rank(edges).count() == 102
+    later = spark.read.parquet(folders[-1]).where("step > 0")
+    assert {r["vertex"] for r in later.select("vertex").distinct().collect()} == {1, 2}

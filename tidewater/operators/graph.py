@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import attach_summary, materialize
-from tidewater.session import remove_tree, work_dir
+from tidewater.session import work_dir
 
 #: Targets of one source that are paired in one row.
 SHARED_TILE = 500
@@ -151,6 +151,15 @@ def bfs(edges: DataFrame, source: DataFrame, with_paths: bool = False, targets:
     return everyone().select("vertex", F.col("hops").cast("int"), *(["path"] if with_paths else []))
 
 
+def by_source(links: DataFrame) -> DataFrame:
+    """``links`` held by the executors, dealt out and sorted by ``src``, so that a join on it moves only the other side.
+
+    The caller lets go of them with ``unpersist``.
+    """
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, "src").sortWithinPartitions("src").persist()
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Rank of every vertex: the share of visits of a reader who follows links and now and then jumps anywhere.
 
@@ -159,44 +168,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     That adds the same amount everywhere, so the ranks are found without it and
     scaled to a sum of 1 at the end.
 
-    A step is one join with the edges and one sum by vertex. Every few steps the
-    ranks are written to the checkpoint folder, which keeps the plan short.
+    Every vertex starts with an amount of 1. In each step, vertices keep what they hold as part of
+    their rank and pass it on along their links, damped. Amounts of at most half the tolerance wait until
+    more arrives, so a step costs no more than the links of vertices that still gain. An amount
+    of 1 everywhere makes up the whole ranks; so once none is above the tolerance, no
+    rank lacks more than that share of itself.
     """
     spark = edges.sparkSession
     d = distinct_edges(edges)
-    links = materialize(d.join(d.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "src"), "links")
-    ranks = vertices(links).select("vertex", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before"))
-    written, left = None, float("inf")
-    while left > tolerance:
-        for _ in range(3):
-            passed = ranks.join(links, ranks["vertex"] == links["src"]).select(
-                F.col("dst").alias("vertex"), (damping * F.col("rank") / F.col("out")).alias("rank"),
-                F.lit(0.0).alias("before"))
-            kept = ranks.select("vertex", F.lit(1.0).alias("rank"), F.col("rank").alias("before"))
-            ranks = passed.unionByName(kept).groupBy("vertex").agg(F.sum("rank").alias("rank"),
-                                                                   F.max("before").alias("before"))
-        growth, path = Observation(), work_dir(spark, "ranks")
-        gained = F.greatest(F.col("rank") - F.col("before"), F.lit(0.0))
-        ranks.observe(growth, F.max(gained / F.col("rank")).alias("share"), F.sum(gained).alias("total")).write.parquet(
-            path)
-        if written:
-            remove_tree(spark, written)
-        written, ranks = path, spark.read.parquet(path)
-        left = _still_to_come(growth.get["share"] or 0.0, growth.get["total"] or 0.0, damping)
+    stored = materialize(d.join(d.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "src"), "links")
+    links, path, step = by_source(stored), work_dir(spark, "ranks"), 0
+    amounts = vertices(stored).select("vertex", F.lit(1.0).alias("amount"))
+    schema, passes = amounts.schema, F.col("amount") > tolerance / 2
+    while True:
+        written = Observation()
+        amounts.observe(written, F.max("amount").alias("most")).write.parquet(f"{path}/step={step}")
+        if (written.get["most"] or 0.0) <= tolerance:
+            break
+        amounts = spark.read.schema(schema).parquet(f"{path}/step={step}")
+        passed = amounts.where(passes).join(links, F.col("vertex") == F.col("src")).select(
+            F.col("dst").alias("vertex"), (damping * F.col("amount") / F.col("out")).alias("amount"))
+        amounts = amounts.where(~passes).unionByName(passed).groupBy("vertex").agg(F.sum("amount").alias("amount"))
+        step += 1
+    links.unpersist()
+    kept = spark.read.schema(schema.add("step", "integer")).parquet(path).where(passes | (F.col("step") == step))
+    ranks = materialize(kept.groupBy("vertex").agg(F.sum("amount").alias("rank")), "ranks")
     total = ranks.agg(F.sum("rank").alias("_total"))
     return ranks.crossJoin(F.broadcast(total)).select("vertex", (F.col("rank") / F.col("_total")).alias("rank"))
 
 
-def _still_to_come(share: float, total: float, damping: float) -> float:
-    """Bound on what later steps add to any rank, relative to its size.
-
-    Ranks only grow, from 1. If no rank grew by more than ``share`` of itself, no
-    later step adds more than that share; and all steps after the next n add up
-    to at most ``total * damping ** (n + 1) / (1 - damping)``. The best n counts.
-    """
-    return min(n * share + total * damping ** (n + 1) / (1 - damping) for n in range(1000))
-
-
 def _rest(wanted: DataFrame | None, visited: DataFrame) -> int | None:
     """How many of the ``wanted`` vertices are not visited yet; None if none are named."""
     return None if wanted is None else wanted.join(visited, "vertex", "left_anti").count()
