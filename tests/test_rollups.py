@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of
 from tidewater.plans import readings as R
 from tidewater.plans import rollups as U
 from tidewater.session import list_dirs, work_dir
+from tidewater.sources import store
 
 CASES = [
     (U.downsample_backfill, U.DOWNSAMPLE_BACKFILL_SQL),
@@ -75,3 +77,14 @@ def test_expiry_deletes_expired_months_and_counts_rows(spark, sf001):
     after = store.read(since="2025-12-01T12:00:00").count()
     assert report.expired_rows == before - after > 0
     assert all(m >= "period=2025-12-01" for m in list_dirs(spark, path))
+
+
+def test_merge_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 50, raising=False)
+    points = spark.range(400).selectExpr("'a' AS station", "timestamp_seconds(id) AS t", "id AS n")
+    table = store.PointStore(spark, f"file://{tmp_path}/points", ["station"], "t", order_col="n")
+    table.upsert(points)
+    sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 120
+    table.upsert(points.withColumn("station", F.lit("b")))
+    assert table.read().count() == 800
