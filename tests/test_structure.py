@@ -44,6 +44,13 @@ def test_strong_components(spark):
     assert set(map(frozenset, groups.values())) == strong_groups(edges)
 
 
+def test_smallest_reaching_leaves_out_what_no_label_reaches(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (5, 4), (6, 7)], "src bigint, dst bigint")
+    labels = spark.createDataFrame([(1, 20), (3, 30), (5, 10), (6, None)], "vertex bigint, label bigint")
+    found = structure.smallest_reaching(edges, labels)
+    assert sorted(map(tuple, found.collect())) == [(1, 20), (2, 20), (3, 20), (4, 10), (5, 10)]
+
+
 def plain_statistics(edges):
     edges = set(edges)
     pages = {v for e in edges for v in e}

@@ -11,34 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewater.operators.graph import distinct_edges, vertices
+from tidewater.operators.graph import by_source, distinct_edges, vertices
 from tidewater.operators.joins import materialize
 from tidewater.session import remove_tree, work_dir
 
-_STEPS = 4  # links followed between two writes
-
 
 def smallest_reaching(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``vertex, label``: the smallest of ``labels(vertex, label)`` among all vertices that reach the vertex, itself included.
 
-    NULL is no label. Every few steps the labels are written to the checkpoint folder, until none changes.
+    Vertices that no label reaches are left out. A label is passed on only in the step after it
+    arrived. Each step writes the labels to the checkpoint folder, until none changes.
     """
-    spark, written = edges.sparkSession, None
+    spark, written, links = edges.sparkSession, None, by_source(edges)
+    labels = labels.where("label is not null").select("vertex", "label", F.lit(True).alias("new"))
     while True:
-        labels = labels.select("vertex", "label", F.col("label").alias("before"))
-        for _ in range(_STEPS):
-            passed = labels.where("label is not null").join(edges, F.col("vertex") == F.col("src")).select(
-                F.col("dst").alias("vertex"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before"))
-            labels = labels.unionByName(passed).groupBy("vertex").agg(F.min("label").alias("label"),
-                                                                      F.min("before").alias("before"))
+        passed = labels.where("new").join(links, F.col("vertex") == F.col("src")).select(F.col("dst").alias("vertex"), "label")
+        both = labels.select("vertex", "label", F.col("label").alias("before")).unionByName(passed, allowMissingColumns=True)
+        labels = both.groupBy("vertex").agg(F.min("label").alias("label"), F.min("before").alias("before")).select(
+            "vertex", "label", (~F.col("label").eqNullSafe(F.col("before"))).alias("new"))
         changes, path = Observation(), work_dir(spark, "labels")
-        changed = F.count_if(~F.col("label").eqNullSafe(F.col("before")))
-        labels.observe(changes, changed.alias("n")).select("vertex", "label").write.parquet(path)
+        labels.observe(changes, F.count_if("new").alias("n")).write.parquet(path)
         if written:
             remove_tree(spark, written)
         written, labels = path, spark.read.parquet(path)
         if not changes.get["n"]:
-            return labels
+            links.unpersist()
+            return labels.select("vertex", "label")
 
 
 def strong_components(edges: DataFrame, largest_only: bool = False) -> DataFrame:
@@ -53,20 +51,21 @@ def strong_components(edges: DataFrame, largest_only: bool = False) -> DataFrame
         degree = links.select("src").groupBy("src").agg(F.count("*").alias("_out")).join(
             links.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("_in")), "src")
         # Who lacks a link in or out is a component of its own.
-        order = F.struct((-F.col("_out") * F.col("_in")).alias("links"), F.xxhash64("src").alias("hash"), F.col("src").alias("id"))
-        live = materialize(degree.select(F.col("src").alias("vertex"), order.alias("label")), "live")
+        order = [-F.col("_out") * F.col("_in"), F.xxhash64("src"), F.col("src")]
+        live = materialize(degree.orderBy(*order).select(F.col("src").alias("vertex"), F.monotonically_increasing_id().alias("label")), "live")
         left = live.count()
         if left < (largest if largest_only and largest > 1 else 1):
             break
         ends = live.select("vertex")
         links = materialize(links.join(ends.withColumnRenamed("vertex", "src"), "src").join(
             ends.withColumnRenamed("vertex", "dst"), "dst").select("src", "dst"), "links")
-        first = smallest_reaching(links, live).select("vertex", F.col("label.id").alias("first"))
-        of = lambda end: first.select(F.col("vertex").alias(end), F.col("first").alias(f"_{end}"))
+        first = smallest_reaching(links, live)
+        of = lambda end: first.select(F.col("vertex").alias(end), F.col("label").alias(f"_{end}"))
         inside = materialize(links.join(of("src"), "src").join(of("dst"), "dst").where("_src = _dst").select("src", "dst"), "links")
-        back = smallest_reaching(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), first.select(
-            "vertex", F.when(F.col("vertex") == F.col("first"), F.lit(1)).alias("label")))
-        new = materialize(back.where("label = 1").join(first, "vertex").select("vertex", F.col("first").alias("component")), "strong")
+        # A first vertex keeps its own label. Among those it was first to reach, its id goes back to all that reach it.
+        roots = first.join(live, ["vertex", "label"], "left_semi").select("vertex", F.col("vertex").alias("label"))
+        new = smallest_reaching(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots).withColumnRenamed(
+            "label", "component")
         largest = max(largest, new.groupBy("component").count().agg(F.max("count")).first()[0])
         found = new if found is None else found.unionByName(new)
         gone = new.select("vertex")
