@@ -58,3 +58,22 @@ def test_alignment_of_odd_texts(spark):
         (sum(n for k, n in links.items() if count[k] == best[k[1]]), sum(n * count[k] for k, n in links.items()))
         for *_, links in want]
     assert alignment.with_link_counts(aligned.limit(0)).count() == 0
+
+
+def test_new_words_of_many_texts_are_aligned_together(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 4)
+    known, learnt = alignment.aligner(open(BYTE_LEVEL).read(), open(PIECES, "rb").read()), []
+    learn = known._learn
+    monkeypatch.setattr(known, "_learn", lambda words: (learnt.append(words), learn(words)))
+    known._forget()
+
+    def aligned(texts):
+        words = known.words_of(texts)
+        return known.groups(words, len(texts)), known.links(words, len(texts)).to_pylist()
+
+    first = aligned(["one two", None, "two three", "one ▁ two"])
+    assert learnt == [["one", "two", "three", "▁"]]
+    assert first[0][1] == first[0][3] == "" and first[1][3] == []
+    assert [x[:1] + x[2:3] for x in first] == [aligned(["one two", "two three"])[i] for i in (0, 1)] and len(learnt) == 1
+    aligned(["four"])
+    assert aligned(["one two", None, "two three", "one ▁ two"]) == first and len(learnt) == 3  # forgotten, then learnt again
