@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidewater.plans import telemetry as T
@@ -47,6 +48,25 @@ def test_watermark_closes_windows_once_across_restarts(spark):
     assert report1.rows_dropped_late == 0 and report2.rows_dropped_late == 1
 
 
+def test_deliveries_in_one_micro_batch_are_judged_one_by_one(spark):
+    root = work_dir(spark, "stream-test")
+    days = [[("12:30:00", 1), ("13:30:00", 5)],
+            [("12:31:00", 100), ("13:31:00", 10), ("14:00:00", None)],  # the first is late
+            [("13:40:00", 1000), ("14:05:00", None), ("14:30:00", 3)],  # so is this first one
+            [("14:10:00", 7), ("14:31:00", 4), ("15:00:00", 2)]]  # and this one, in the next micro-batch
+    for part in (days[:3], days[3:]):
+        n = 0 if len(part) == 3 else 3
+        rows = [(*_message(i, "6653", f"2024-07-08T{t}.000", v)[:4], dt.datetime(2024, 7, 8 + n + day, tzinfo=UTC))
+                for day, messages in enumerate(part) for i, (t, v) in enumerate(messages)]
+        _deliver(spark, f"{root}/topic", rows, f"d{n}")
+        topic = read_topic(spark, f"{root}/topic/*").withColumn("day", F.dayofmonth("publish_time"))
+        report = wt.run_window_totals(spark, topic, f"{root}/out", f"{root}/ck", delivery_col="day")
+        assert (report.batches, report.rows_dropped_late) == (1, 2 if n == 0 else 1)
+    got = sorted((r["window_start"].strftime("%H:%M"), r["window_total_volume"])
+                 for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("12:30", 1), ("13:30", 15), ("14:00", None), ("14:30", 7)]
+
+
 def _reading(seq, station, when, value):
     # Made-up readings for the test.
     t = dt.datetime.fromisoformat(when).replace(tzinfo=UTC)
